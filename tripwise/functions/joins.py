@@ -1,0 +1,29 @@
+"""Join helpers: size-checked broadcasts and null-safe keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when a count proves it has at most this many rows.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when the side is proven small.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
+    large table.  A side above the bound is returned unchanged and the join
+    falls back to a shuffle (sort-merge) join planned by Catalyst and AQE.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Equality on several keys where a null equals a null."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
