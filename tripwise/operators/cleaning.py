@@ -84,12 +84,12 @@ def sentinel_to_null(df: DataFrame, token: str = MISSING_MARKER) -> DataFrame:
 
 def parse_timestamp(c: Column, pattern: str = TIMESTAMP_PATTERN) -> Column:
     """Text in the export's timestamp form to TIMESTAMP_NTZ; anything else (or an impossible date) is null."""
-    return F.when(c.rlike(pattern), F.try_cast(c, "timestamp_ntz"))
+    return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
 
 
 def parse_decimal(c: Column, pattern: str = DECIMAL_PATTERN) -> Column:
     """Plain decimal text to double; 'bad', '1,250', 'NaN' or exponents become null."""
-    return F.when(c.rlike(pattern), F.try_cast(c, "double"))
+    return F.when(c.rlike(pattern), c.try_cast("double"))
 
 
 def coerce_timestamps(df: DataFrame, cols: list[str] = EXPORT_TIMESTAMP_COLUMNS) -> DataFrame:

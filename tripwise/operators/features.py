@@ -18,7 +18,8 @@ from tripwise.config import (
     DAY_PART_CODES,
 )
 from tripwise.functions.columns import flag, minutes_between, safe_div, year_month
-from tripwise.functions.joins import broadcast_if_small
+from tripwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tripwise.session import checkpoint_root
 
 PROCESSED_FEATURES = [
     "order_hour",
@@ -127,14 +128,27 @@ def fit_category_dictionary(df: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -
     return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def apply_category_dictionary(df: DataFrame, dictionary: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Add <col>_encoded from a fitted dictionary; unseen values and nulls get -1."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage with a reliable checkpoint."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def apply_category_dictionary(df: DataFrame, dictionary: DataFrame, cols: list[str] = CATEGORY_COLUMNS,
+                              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Add <col>_encoded from a fitted dictionary; unseen values and nulls get -1.
+
+    The dictionary's size is checked once; below the bound each column's
+    part is broadcast, above it the lookups become shuffle joins.
+    """
+    small = dictionary.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     out = df
     for c in cols:
         lookup = dictionary.filter(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias(f"__{c}_value"), F.col("code").alias(f"{c}_encoded")
         )
-        out = out.join(broadcast_if_small(lookup), F.col(c) == F.col(f"__{c}_value"), "left").drop(f"__{c}_value")
+        lookup = F.broadcast(lookup) if small else lookup
+        out = out.join(lookup, F.col(c) == F.col(f"__{c}_value"), "left").drop(f"__{c}_value")
         out = out.withColumn(f"{c}_encoded", F.coalesce(F.col(f"{c}_encoded"), F.lit(-1)).cast("int"))
     return out
 
@@ -142,7 +156,7 @@ def apply_category_dictionary(df: DataFrame, dictionary: DataFrame, cols: list[s
 def category_codes(df: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """Integer codes of the four categories plus the courier complexity score."""
     if dictionary is None:
-        dictionary = fit_category_dictionary(df)
+        dictionary = materialize(fit_category_dictionary(df))
     out = apply_category_dictionary(df, dictionary)
     return out.withColumn("courier_flow_complexity_score", courier_complexity(F.col("courier_flow")))
 
