@@ -39,6 +39,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when the path is a single file rather than a folder."""
+    if "://" not in path or path.startswith("file:"):
+        return os.path.isfile(re.sub(r"^file:(//)?", "", path))
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def file_format(path: str) -> str:
     """'csv' or 'parquet' from the lower-cased suffix; anything else is refused."""
     lowered = path.rstrip("/").lower()
