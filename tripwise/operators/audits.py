@@ -25,7 +25,8 @@ def _completed_final(dispatch_plans: DataFrame) -> DataFrame:
 def duplicate_final_plans(dispatch_plans: DataFrame) -> DataFrame:
     """Jobs with two or more completed final rows: rows, distinct rows, smallest city."""
     plans = _completed_final(dispatch_plans)
-    versions = plans.groupBy(*plans.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Partitioned by job once: the version count and the per-job summary share it.
+    versions = plans.repartition("jobuuid").groupBy(*plans.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("jobuuid")
         .agg(F.sum("n").alias("plan_rows"), F.count(F.lit(1)).alias("distinct_plans"), F.min("cityid").alias("cityid"))
@@ -61,19 +62,29 @@ def weekly_join_gaps(dispatch_plans: DataFrame, trip_records: DataFrame, dim_cit
 
 
 def trip_record_conflicts(trip_records: DataFrame, id_col: str = "delivery_trip_uuid") -> DataFrame:
-    """Trips with several rows: rows, distinct versions, and columns whose values disagree."""
+    """Trips with several rows: rows, distinct versions, and columns whose values disagree.
+
+    Rows are hash-partitioned by trip once; both the version count and the
+    per-trip summary then reuse that partitioning, so the audit costs one
+    shuffle.  A column disagrees when its smallest and largest values
+    differ, or when it is null in some versions and not in others (null
+    counts as a value).
+    """
     cols = trip_records.columns
-    versions = trip_records.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     others = [c for c in cols if c != id_col]
-    # Distinct values per column with null counted as a value.
-    distinct_with_null = [
-        (F.count_distinct(F.col(c)) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).alias(f"__d_{c}")
-        for c in others
-    ]
+    versions = trip_records.repartition(id_col).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     per_trip = versions.groupBy(id_col).agg(
-        F.sum("__n").alias("record_rows"), F.count(F.lit(1)).alias("versions"), *distinct_with_null
+        F.sum("__n").alias("record_rows"),
+        F.count(F.lit(1)).alias("versions"),
+        *[x for c in others for x in (
+            F.min(c).alias(f"__lo_{c}"), F.max(c).alias(f"__hi_{c}"), F.count(c).alias(f"__nn_{c}"))],
+    )
+    conflicting = sum(
+        (F.when((F.col(f"__lo_{c}") != F.col(f"__hi_{c}"))
+                | ((F.col(f"__nn_{c}") > 0) & (F.col(f"__nn_{c}") < F.col("versions"))), 1).otherwise(0)
+         for c in others),
+        F.lit(0),
     )
-    conflicting = sum((F.when(F.col(f"__d_{c}") > 1, 1).otherwise(0) for c in others), F.lit(0))
     return per_trip.filter(F.col("record_rows") >= 2).select(
         id_col,
         F.col("record_rows").cast("bigint"),

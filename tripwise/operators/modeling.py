@@ -25,18 +25,22 @@ from tripwise.session import checkpoint_root
 MODEL_NAMES = ["linear", "random_forest", "boosted_shallow", "boosted_deep"]
 
 
-def model_frame(prepared: DataFrame, features: list[str] = FEATURES) -> tuple[DataFrame, int]:
+def complete_rows(features: list[str]) -> Column:
+    ok = F.lit(True)
+    for c in [*features, TARGET]:
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    return ok
+
+
+def model_frame(prepared: DataFrame, features: list[str] = FEATURES, count_dropped: bool = True
+                ) -> tuple[DataFrame, int | None]:
     """Id, offer time, the ordered features and the label; rows with a missing value are dropped.
 
-    Returns the frame and the number of dropped rows.
+    Returns the frame and the number of dropped rows (None when not counted).
     """
-    cols = [ID_COLUMN, DATE_COLUMN, *features, TARGET]
-    selected = prepared.select(*cols)
-    complete = F.lit(True)
-    for c in [*features, TARGET]:
-        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    tagged = selected.withColumn("__complete", complete)
-    dropped = tagged.filter(~F.col("__complete")).count()
+    tagged = prepared.select(ID_COLUMN, DATE_COLUMN, *features, TARGET).withColumn(
+        "__complete", complete_rows(features))
+    dropped = tagged.filter(~F.col("__complete")).count() if count_dropped else None
     return tagged.filter(F.col("__complete")).drop("__complete"), dropped
 
 
@@ -48,9 +52,17 @@ def temporal_split(frame: DataFrame, train_month: int = 3, test_month: int = 4)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize to the shared checkpoint folder, cutting the lineage."""
+    """Materialize to the shared checkpoint folder, cutting the lineage.
+
+    The input is persisted while the checkpoint is written, so the plan
+    runs once rather than once for the count and again for the write.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def _all_present(features: list[str]) -> Column:

@@ -62,9 +62,16 @@ def processed_with_dictionary(spark: SparkSession, source_dir: str, dictionary:
     return delivery_features(interim, t.weather_rain, t.weather_temp, dictionary), dictionary
 
 
-def prepare_training_rows(processed: DataFrame, bounds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Keep positive ATD, clip the four measures, drop whole-row duplicates; returns rows and bounds."""
+def prepare_training_rows(processed: DataFrame, bounds: DataFrame | None = None,
+                          materialize_valid: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Keep positive ATD, clip the four measures, drop whole-row duplicates; returns rows and bounds.
+
+    With ``materialize_valid`` the valid rows are checkpointed first, since
+    fitting the bounds and clipping read them again.
+    """
     valid = valid_atd_filter(processed)
+    if materialize_valid:
+        valid = modeling.checkpointed(valid)
     if bounds is None:
         bounds = winsorize_bounds(valid, WINSORIZED_COLUMNS)
     return drop_duplicate_rows(clip_to_bounds(valid, bounds)), bounds
@@ -72,9 +79,15 @@ def prepare_training_rows(processed: DataFrame, bounds: DataFrame | None = None)
 
 def training_data(spark: SparkSession, source_dir: str, features: list[str] = FEATURES) -> TrainingData:
     processed, dictionary = processed_with_dictionary(spark, source_dir)
-    prepared, bounds = prepare_training_rows(processed)
-    frame, dropped = modeling.model_frame(prepared, features)
-    split = modeling.checkpointed(modeling.temporal_split(frame))
+    prepared, bounds = prepare_training_rows(processed, materialize_valid=True)
+    # One checkpoint of the model columns serves the dropped-row count and both splits.
+    tagged = modeling.checkpointed(
+        prepared.select(ID_COLUMN, DATE_COLUMN, *features, TARGET).withColumn(
+            "__complete", modeling.complete_rows(features))
+    )
+    dropped = tagged.filter(~F.col("__complete")).count()
+    frame = tagged.filter(F.col("__complete")).drop("__complete")
+    split = modeling.temporal_split(frame)
     return TrainingData(dictionary, bounds, prepared, frame, dropped, split)
 
 
