@@ -63,7 +63,8 @@ def test_tree_models_beat_the_mean_and_are_deterministic(spark, training):
 
 def test_training_run_saves_and_reloads(spark, sf001, tmp_path):
     store = str(tmp_path / "store")
-    board = model_jobs.model_training_run(spark, sf001, store).collect()
+    processed, dictionary = model_jobs.processed_with_dictionary(spark, sf001)
+    board = model_jobs.model_training_run(spark, processed, dictionary, store).collect()
     assert [r["Model"] for r in board] == sorted([r["Model"] for r in board], key=lambda m: next(
         r["MAE"] for r in board if r["Model"] == m))
     assert {r["Model"] for r in board} == set(modeling.MODEL_NAMES)

@@ -102,33 +102,57 @@ class LinearModel:
         return cls(payload["features"], payload["coefficients"], payload["intercept"])
 
 
+def _centred_cross_products(features: list[str], label: str, mu: list[float], my: float):
+    """Per-partition X'X and X'y of the centred design, computed with numpy on Arrow batches."""
+    k = len(features)
+    mu_arr = np.asarray(mu, dtype=float)
+
+    def partial(batches):
+        import pandas as pd
+
+        xtx, xty, n = np.zeros((k, k)), np.zeros(k), 0
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float) - mu_arr
+            y = pdf[label].to_numpy(dtype=float) - my
+            xtx += x.T @ x
+            xty += x.T @ y
+            n += len(pdf)
+        if n:
+            yield pd.DataFrame({"values": [np.concatenate([xtx.ravel(), xty]).tolist()]})
+
+    return partial
+
+
 def fit_linear(train: DataFrame, features: list[str] = FEATURES, label: str = TARGET) -> LinearModel:
-    """Least squares from centred normal equations; the minimum-norm solution if rank-deficient."""
+    """Least squares from centred normal equations; the minimum-norm solution if rank-deficient.
+
+    Means come from one aggregation; each partition then reduces its rows
+    to a (k + 1) x k block of cross-products, and the blocks are summed
+    position by position.  Only the k x k system reaches the driver.
+    """
     k = len(features)
-    x = [F.col(c).cast("double") for c in features]
-    y = F.col(label).cast("double")
-    means = train.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"),
-                      *[F.avg(v).alias(f"m{i}") for i, v in enumerate(x)]).first()
-    n = means["n"]
-    if not n:
+    cols = [F.col(c).cast("double").alias(c) for c in features] + [F.col(label).cast("double").alias(label)]
+    rows = train.select(*cols)
+    means = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("my"),
+                     *[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)]).first()
+    if not means["n"]:
         raise ValueError("no training rows")
     mu = [means[f"m{i}"] for i in range(k)]
-    xc = [v - F.lit(m) for v, m in zip(x, mu)]
-    yc = y - F.lit(means["my"])
-    cross = [F.sum(xc[i] * xc[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
-    cross += [F.sum(xc[i] * yc).alias(f"cy{i}") for i in range(k)]
-    row = train.agg(*cross).first()
-    cxx = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cxx[i, j] = cxx[j, i] = row[f"c{i}_{j}"]
-    cxy = np.array([row[f"cy{i}"] for i in range(k)])
+    partials = rows.mapInPandas(_centred_cross_products(features, label, mu, means["my"]), "values array<double>")
+    sums = (
+        partials.select(F.posexplode("values").alias("pos", "v"))
+        .groupBy("pos").agg(F.sum("v").alias("v"))
+        .collect()
+    )
+    flat = np.zeros(k * k + k)
+    for r in sums:
+        flat[r["pos"]] = r["v"]
+    cxx, cxy = flat[: k * k].reshape(k, k), flat[k * k:]
     # Scale columns to unit diagonal so the rank cut is relative to each feature's spread.
-    d = np.sqrt(np.where(np.diag(cxx) > 0, np.diag(cxx), 1.0))
-    scaled = cxx / np.outer(d, d)
-    beta_s, *_ = np.linalg.lstsq(scaled, cxy / d, rcond=1e-12)
-    beta = beta_s / d
-    beta = np.where(np.diag(cxx) > 0, beta, 0.0)
+    diag = np.diag(cxx)
+    d = np.sqrt(np.where(diag > 0, diag, 1.0))
+    beta_s, *_ = np.linalg.lstsq(cxx / np.outer(d, d), cxy / d, rcond=1e-12)
+    beta = np.where(diag > 0, beta_s / d, 0.0)
     intercept = means["my"] - float(np.dot(beta, mu))
     return LinearModel(features, beta.tolist(), intercept)
 

@@ -15,7 +15,7 @@ from tripwise.functions.columns import minutes_between
 from tripwise.operators import cleaning, features, profiling
 from tripwise.operators.audits import weather_coverage
 from tripwise.session import work_dir
-from tripwise.sources.readers import scan_by_extension
+from tripwise.sources.readers import file_format, scan_by_extension
 from tripwise.sources.sinks import sink_csv, sink_parquet
 from tripwise.sources.tables import export_tables, read_table
 
@@ -60,11 +60,15 @@ def cleaning_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_to_processed(spark: SparkSession, export_path: str, rain_path: str, temp_path: str,
-                        interim_parquet: str, interim_csv: str, processed_path: str) -> DataFrame:
-    """Read inputs by suffix, clean, save interim (Parquet and CSV), add features, save processed."""
-    for p in (interim_parquet, interim_csv, processed_path):
-        from tripwise.sources.readers import file_format
+                        interim_parquet: str, interim_csv: str, processed_path: str,
+                        dictionary_path: str | None = None) -> DataFrame:
+    """Read inputs by suffix, clean, save interim (Parquet and CSV), add features, save processed.
 
+    The category dictionary fitted on the batch is saved beside the
+    processed table (``<processed>.dictionary.parquet`` unless a path is
+    given), so models trained on it can code later batches the same way.
+    """
+    for p in (interim_parquet, interim_csv, processed_path):
         file_format(p)
     raw = scan_by_extension(spark, export_path, cleaning.EXPORT_SCHEMA)
     rain = scan_by_extension(spark, rain_path)
@@ -73,11 +77,17 @@ def export_to_processed(spark: SparkSession, export_path: str, rain_path: str, t
     sink_parquet(interim, interim_parquet)
     sink_csv(interim, interim_csv)
     interim = spark.read.parquet(interim_parquet)
-    processed = features.delivery_features(interim, rain, temp)
+    dictionary = features.materialize(features.fit_category_dictionary(interim))
+    sink_parquet(dictionary, dictionary_path or dictionary_path_for(processed_path))
+    processed = features.delivery_features(interim, rain, temp, dictionary)
     sink_parquet(processed, processed_path)
     return spark.read.parquet(processed_path)
 
 
+def dictionary_path_for(processed_path: str) -> str:
+    return processed_path.rstrip("/").rsplit(".", 1)[0] + ".dictionary.parquet"
+
+
 def export_to_processed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out = work_dir(spark, "notebook")
     base = source_dir.rstrip("/")

@@ -10,6 +10,7 @@ missing, as a scheduled scoring job would read the latest trained model.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 from dataclasses import dataclass
 
@@ -28,13 +29,16 @@ from tripwise.operators.outliers import (
     valid_atd_filter,
     winsorize_bounds,
 )
-from tripwise.plans.export_jobs import processed_deliveries
+from tripwise.plans.export_jobs import dictionary_path_for, export_to_processed, processed_deliveries
 from tripwise.session import checkpoint_root, work_dir
 from tripwise.sources.readers import path_exists
 from tripwise.sources.sinks import sink_parquet
 from tripwise.sources.tables import export_tables
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class TrainingData:
     dictionary: DataFrame
@@ -79,6 +83,11 @@ def prepare_training_rows(processed: DataFrame, bounds: DataFrame | None = None,
 
 def training_data(spark: SparkSession, source_dir: str, features: list[str] = FEATURES) -> TrainingData:
     processed, dictionary = processed_with_dictionary(spark, source_dir)
+    return training_data_from(processed, dictionary, features)
+
+
+def training_data_from(processed: DataFrame, dictionary: DataFrame, features: list[str] = FEATURES) -> TrainingData:
+    """Training rows, clip bounds, model table and monthly split of a processed table."""
     prepared, bounds = prepare_training_rows(processed, materialize_valid=True)
     # One checkpoint of the model columns serves the dropped-row count and both splits.
     tagged = modeling.checkpointed(
@@ -112,8 +121,10 @@ def prepare_training_rows_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def model_frame_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model table; the number of rows dropped for missing values is logged."""
     rows, _ = prepare_training_rows(processed_deliveries(spark, source_dir))
-    frame, _dropped = modeling.model_frame(rows)
+    frame, dropped = modeling.model_frame(rows)
+    log.info("model table: %d rows dropped for missing features or label", dropped)
     return frame
 
 
@@ -167,9 +178,10 @@ def model_store_path(spark: SparkSession, source_dir: str, features: list[str] =
     return f"{checkpoint_root(spark).rstrip('/')}/model-store-{key}"
 
 
-def model_training_run(spark: SparkSession, source_dir: str, store: str, features: list[str] = FEATURES) -> DataFrame:
+def model_training_run(spark: SparkSession, processed: DataFrame, dictionary: DataFrame, store: str,
+                       features: list[str] = FEATURES) -> DataFrame:
     """Prepare, split, fit the four models, rank them, save the best with its artifacts."""
-    data = training_data(spark, source_dir, features)
+    data = training_data_from(processed, dictionary, features)
     models = {n: modeling.fit_model(n, data.train, features) for n in modeling.MODEL_NAMES}
     board = modeling.leaderboard(models, data.test)
     sink_parquet(board, f"{store}/leaderboard.parquet")
@@ -201,15 +213,33 @@ def model_training_run(spark: SparkSession, source_dir: str, store: str, feature
     return spark.read.parquet(f"{store}/leaderboard.parquet").orderBy(F.col("MAE").asc_nulls_last(), "Model")
 
 
+def train_from_source(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
+    """Write the processed table (with its dictionary), read it back, and train into the store."""
+    out = work_dir(spark, "processed")
+    processed_path = f"{out}/processed.parquet"
+    export_to_processed_job_paths(spark, source_dir, out)
+    processed = spark.read.parquet(processed_path)
+    dictionary = spark.read.parquet(dictionary_path_for(processed_path))
+    return model_training_run(spark, processed, dictionary, store)
+
+
+def export_to_processed_job_paths(spark: SparkSession, source_dir: str, out: str) -> None:
+    base = source_dir.rstrip("/")
+    export_to_processed(
+        spark, f"{base}/delivery_export.parquet", f"{base}/weather_rain.parquet", f"{base}/weather_temp.parquet",
+        f"{out}/interim.parquet", f"{out}/interim.csv", f"{out}/processed.parquet",
+    )
+
+
 def model_training_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole training job into the source's model store and return the leaderboard."""
-    return model_training_run(spark, source_dir, model_store_path(spark, source_dir))
+    return train_from_source(spark, source_dir, model_store_path(spark, source_dir))
 
 
 def ensure_model_store(spark: SparkSession, source_dir: str) -> str:
     store = model_store_path(spark, source_dir)
     if not path_exists(spark, f"{store}/_COMPLETE"):
-        model_training_run(spark, source_dir, store)
+        train_from_source(spark, source_dir, store)
     return store
 
 
