@@ -185,3 +185,15 @@ def test_streaming_survives_restart_without_loss_or_duplicates(spark, sf001, tmp
     _, expected = duckdb_rows(sf001, export_sql.CLEAN_DELIVERIES_SQL)
     assert clean.count() == len(expected)
     assert_same_rows(daily, sf001, dashboard_sql.STREAMING_DAILY_ATD_SQL)
+
+
+def test_scatter_sample_equals_full_sort(spark, sf001):
+    rows = dashboard_jobs.report_rows(spark, sf001)
+    n = 40
+    got = dashboard_jobs.reports.scatter_sample(rows, ["dropoff_distance"], n=n, seed=7)
+    pool = rows.filter(F.col("dropoff_distance").isNotNull() & F.col("ATD").isNotNull()).select(
+        F.lit("dropoff_distance").alias("x_name"), "delivery_trip_uuid",
+        F.col("dropoff_distance").cast("double").alias("x"), F.col("ATD").cast("double").alias("ATD"))
+    key = F.xxhash64(F.lit(7), "x_name", "delivery_trip_uuid", "x", "ATD")
+    brute = pool.orderBy(key, "delivery_trip_uuid", "x", "ATD").limit(n)
+    assert got.exceptAll(brute).isEmpty() and brute.exceptAll(got).isEmpty()

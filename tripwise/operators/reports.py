@@ -19,6 +19,7 @@ from tripwise.functions.bins import histogram_by_key
 from tripwise.functions.columns import as_date, day_start, period_start
 from tripwise.functions.quantiles import exact_quantiles
 from tripwise.functions.stats import student_t_quantile
+from tripwise.session import checkpoint_root
 
 REQUEST = "eater_request_timestamp_local"
 
@@ -134,10 +135,13 @@ def atd_histogram(ranged: DataFrame, lo: float, hi: float, bins: int = 50) -> Da
 def scatter_sample(df: DataFrame, measures: list[str] = SCATTER_MEASURES, n: int = 5000, seed: int = 42) -> DataFrame:
     """Up to n (x, ATD) rows per measure, drawn uniformly without replacement for a seed.
 
-    Each (measure, row) pair gets a seeded hash key and the sample is the n
-    smallest keys per measure.  The rank filter becomes a window group
-    limit, so every task keeps at most n candidates per measure before the
-    shuffle and no task ever sees a whole measure.
+    Every (measure, row) pair gets a seeded 64-bit hash, and the sample is
+    the n pairs with the smallest hashes per measure.  Rather than sorting
+    a whole measure in one task, each measure keeps only the pairs whose
+    hash, read as a fraction of its range, lies below a cutoff expected to
+    pass about 2n + 100 of them; since the cutoff keeps a prefix of the
+    hash order, the n smallest are exact whenever at least n pass, and a
+    cutoff that passes too few is doubled and tried again.
     """
     pairs = df.select(
         F.explode(F.array(*[
@@ -147,10 +151,23 @@ def scatter_sample(df: DataFrame, measures: list[str] = SCATTER_MEASURES, n: int
         F.col("ATD").cast("double").alias("ATD"),
     ).select("p.x_name", "delivery_trip_uuid", "p.x", "ATD").filter(F.col("x").isNotNull() & F.col("ATD").isNotNull())
     key = F.xxhash64(F.lit(seed), F.col("x_name"), F.col("delivery_trip_uuid"), F.col("x"), F.col("ATD"))
+    pairs = pairs.withColumn("__key", key).withColumn("__u", F.col("__key") / F.lit(2.0 ** 64) + F.lit(0.5))
+    totals = {r["x_name"]: r["count"] for r in pairs.groupBy("x_name").count().collect()}
+    cutoff = {m: min(1.0, (2 * n + 100) / c) for m, c in totals.items()}
+    while True:
+        cond = F.lit(False)
+        for m, f in cutoff.items():
+            cond = cond | ((F.col("x_name") == F.lit(m)) & (F.col("__u") < F.lit(f)))
+        candidates = checkpointed(pairs.filter(cond))
+        kept = {r["x_name"]: r["count"] for r in candidates.groupBy("x_name").count().collect()}
+        short = [m for m, c in totals.items() if kept.get(m, 0) < min(n, c) and cutoff[m] < 1.0]
+        if not short:
+            break
+        for m in short:
+            cutoff[m] = min(1.0, cutoff[m] * 2)
     w = Window.partitionBy("x_name").orderBy("__key", "delivery_trip_uuid", "x", "ATD")
     return (
-        pairs.withColumn("__key", key)
-        .withColumn("__rank", F.row_number().over(w))
+        candidates.withColumn("__rank", F.row_number().over(w))
         .filter(F.col("__rank") <= n)
         .select("x_name", "delivery_trip_uuid", "x", "ATD")
     )
@@ -192,6 +209,11 @@ def atd_trendline(df: DataFrame, measures: list[str] = SCATTER_MEASURES, level:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _mean_by(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.avg("ATD").alias("mean_atd"))
 
