@@ -92,8 +92,10 @@ def parse_decimal(c: Column, pattern: str = DECIMAL_PATTERN) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("double"))
 
 
-def coerce_timestamps(df: DataFrame, cols: list[str] = EXPORT_TIMESTAMP_COLUMNS) -> DataFrame:
-    """Step 3."""
+def coerce_timestamps(df: DataFrame, cols: list[str] = EXPORT_TIMESTAMP_COLUMNS, strict: bool = False) -> DataFrame:
+    """Step 3: bad text becomes null, or, when strict, fails the job (for inputs that must be clean)."""
+    if strict:
+        return df.withColumns({c: F.col(c).cast("timestamp_ntz") for c in cols if c in df.columns})
     return df.withColumns({c: parse_timestamp(F.col(c)) for c in cols if c in df.columns})
 
 

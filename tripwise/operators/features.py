@@ -70,22 +70,41 @@ def day_part_code(part: Column) -> Column:
     return F.coalesce(F.try_element_at(mapping, part), F.lit(-1)).cast("int")
 
 
-def order_time_features(df: DataFrame) -> DataFrame:
-    """Hour, weekday (Monday 0), weekend, day part and its code, peak hour, and final-state hour."""
-    hour = F.hour(F.col(REQUEST))
-    dow = F.weekday(F.col(REQUEST))
-    part = day_part(hour)
+def hour_features(df: DataFrame) -> DataFrame:
+    """order_hour from the request time and delivery_hour from the final-state time."""
     return df.withColumns({
-        "order_hour": hour.cast("int"),
-        "order_dayofweek": dow.cast("int"),
-        "order_weekend": flag(dow.isin(5, 6)),
-        "order_time_of_day": part,
-        "order_time_of_day_encoded": day_part_code(part),
-        "is_peak_hour": flag(hour.between(12, 14) | hour.between(18, 21)),
+        "order_hour": F.hour(F.col(REQUEST)).cast("int"),
         "delivery_hour": F.hour(F.col(FINAL)).cast("int"),
     })
 
 
+def weekday_features(df: DataFrame) -> DataFrame:
+    """order_dayofweek (Monday 0) and order_weekend (Saturday or Sunday)."""
+    dow = F.weekday(F.col(REQUEST))
+    return df.withColumns({"order_dayofweek": dow.cast("int"), "order_weekend": flag(dow.isin(5, 6))})
+
+
+def time_of_day(df: DataFrame) -> DataFrame:
+    """order_time_of_day from the request hour."""
+    return df.withColumn("order_time_of_day", day_part(F.hour(F.col(REQUEST))))
+
+
+def time_of_day_code(df: DataFrame) -> DataFrame:
+    """order_time_of_day_encoded: alphabetical code of the day part, -1 for null."""
+    return df.withColumn("order_time_of_day_encoded", day_part_code(F.col("order_time_of_day")))
+
+
+def is_peak_hour(df: DataFrame) -> DataFrame:
+    """1 when the request hour is in 12-14 or 18-21."""
+    hour = F.hour(F.col(REQUEST))
+    return df.withColumn("is_peak_hour", flag(hour.between(12, 14) | hour.between(18, 21)))
+
+
+def order_time_features(df: DataFrame) -> DataFrame:
+    """Hour, weekday (Monday 0), weekend, day part and its code, peak hour, and final-state hour."""
+    return is_peak_hour(time_of_day_code(time_of_day(weekday_features(hour_features(df)))))
+
+
 def stage_durations(df: DataFrame) -> DataFrame:
     """Minutes from offer to final state and from request to offer, on local clocks."""
     return df.withColumns({
@@ -94,14 +113,21 @@ def stage_durations(df: DataFrame) -> DataFrame:
     })
 
 
+def total_distance(df: DataFrame) -> DataFrame:
+    return df.withColumn("total_distance_km", F.col("pickup_distance") + F.col("dropoff_distance"))
+
+
+def distance_ratio(df: DataFrame) -> DataFrame:
+    return df.withColumn("distance_ratio", safe_div(F.col("pickup_distance"), F.col("dropoff_distance") + F.lit(0.01)))
+
+
+def long_delivery_flag(df: DataFrame, long_km: float = 10.0) -> DataFrame:
+    return df.withColumn("long_delivery_flag", flag(F.col("dropoff_distance") > F.lit(long_km)))
+
+
 def distance_features(df: DataFrame, long_km: float = 10.0) -> DataFrame:
     """Total distance, pickup-to-dropoff ratio and the long-delivery flag."""
-    pickup, dropoff = F.col("pickup_distance"), F.col("dropoff_distance")
-    return df.withColumns({
-        "total_distance_km": pickup + dropoff,
-        "distance_ratio": safe_div(pickup, dropoff + F.lit(0.01)),
-        "long_delivery_flag": flag(dropoff > F.lit(long_km)),
-    })
+    return long_delivery_flag(distance_ratio(total_distance(df)), long_km)
 
 
 def courier_complexity(c: Column) -> Column:
@@ -161,17 +187,33 @@ def category_codes(df: DataFrame, dictionary: DataFrame | None = None) -> DataFr
     return out.withColumn("courier_flow_complexity_score", courier_complexity(F.col("courier_flow")))
 
 
+def estimated_speed_kmh(df: DataFrame) -> DataFrame:
+    """Dropoff distance over ATD in hours; null when ATD is 0 or an operand is null."""
+    return df.withColumn("estimated_speed_kmh", safe_div(F.col("dropoff_distance"), F.col("ATD") / F.lit(60.0)))
+
+
+def is_short_trip_long_time(df: DataFrame) -> DataFrame:
+    return df.withColumn("is_short_trip_long_time", flag((F.col("dropoff_distance") < 1) & (F.col("ATD") > 40)))
+
+
+def relative_prep_time(df: DataFrame) -> DataFrame:
+    return df.withColumn("relative_prep_time",
+                         safe_div(F.col("preparation_time_minutes"), F.col("ATD") + F.lit(0.01)))
+
+
+def is_high_traffic_suspected(df: DataFrame) -> DataFrame:
+    return df.withColumn("is_high_traffic_suspected",
+                         flag((F.col("total_distance_km") < 3) & (F.col("ATD") > 45)))
+
+
+def speed_below_threshold(df: DataFrame, slow_kmh: float = 10.0) -> DataFrame:
+    return df.withColumn("speed_below_threshold", flag(F.col("estimated_speed_kmh") < F.lit(slow_kmh)))
+
+
 def speed_flags(df: DataFrame, slow_kmh: float = 10.0) -> DataFrame:
     """Speed over the dropoff leg and the efficiency flags; needs durations and distances first."""
-    atd, dropoff = F.col("ATD"), F.col("dropoff_distance")
-    speed = safe_div(dropoff, atd / F.lit(60.0))
-    return df.withColumns({
-        "estimated_speed_kmh": speed,
-        "is_short_trip_long_time": flag((dropoff < 1) & (atd > 40)),
-        "relative_prep_time": safe_div(F.col("preparation_time_minutes"), atd + F.lit(0.01)),
-        "is_high_traffic_suspected": flag((F.col("total_distance_km") < 3) & (atd > 45)),
-        "speed_below_threshold": flag(speed < F.lit(slow_kmh)),
-    })
+    df = relative_prep_time(is_short_trip_long_time(estimated_speed_kmh(df)))
+    return speed_below_threshold(is_high_traffic_suspected(df), slow_kmh)
 
 
 def weather_join(df: DataFrame, rain: DataFrame, temp: DataFrame) -> DataFrame:

@@ -241,6 +241,11 @@ def save_model(spark, model, path: str) -> None:
     spark.createDataFrame([(model.kind,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/KIND")
 
 
+def predict(model, df: DataFrame) -> DataFrame:
+    """Score a table with a fitted model (least squares or tree ensemble)."""
+    return model.predict(df)
+
+
 def regression_metrics(scored: DataFrame, label: str = TARGET, prediction: str = "prediction") -> DataFrame:
     """n, MAE, RMSE and R2 = 1 - SSE/SST (null when every label is equal)."""
     e = F.col(label) - F.col(prediction)

@@ -56,6 +56,11 @@ def clip_to_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
     return df.withColumns(out) if out else df
 
 
+def winsorize(df: DataFrame, cols: list[str] = WINSORIZED_COLUMNS, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
+    """Clip each present column to its own interpolated lo and hi quantiles; nulls stay null."""
+    return clip_to_bounds(df, winsorize_bounds(df, cols, lo, hi))
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 

@@ -57,19 +57,21 @@ TRIP_COLUMNS = [
 ]
 
 
+def distances_to_km(jobs: DataFrame) -> DataFrame:
+    """Metres to km; the travel distance becomes the dropoff distance."""
+    return jobs.withColumns({
+        "pickup_distance_km": F.col("pickupdistance") / F.lit(1e3),
+        "dropoff_distance_km": F.col("traveldistance") / F.lit(1e3),
+    })
+
+
 def completed_dispatches(dispatch_plans: DataFrame, keep_datestr: bool = False) -> DataFrame:
     """Final plans whose status is exactly 'completed', distances in km."""
-    cols = [
-        F.col("jobuuid"),
-        F.col("cityid"),
-        (F.col("pickupdistance") / F.lit(1e3)).alias("pickup_distance_km"),
-        (F.col("traveldistance") / F.lit(1e3)).alias("dropoff_distance_km"),
-    ]
-    if keep_datestr:
-        cols.append(F.col("datestr"))
-    return dispatch_plans.filter(
+    finals = dispatch_plans.filter(
         (F.col("isfinalplan") == F.lit(True)) & (F.col("delivery_status") == F.lit("completed"))
-    ).select(*cols)
+    )
+    cols = ["jobuuid", "cityid", "pickup_distance_km", "dropoff_distance_km"] + (["datestr"] if keep_datestr else [])
+    return distances_to_km(finals).select(*cols)
 
 
 def trip_details(trip_records: DataFrame) -> DataFrame:
@@ -77,6 +79,13 @@ def trip_details(trip_records: DataFrame) -> DataFrame:
     return trip_records.select(*TRIP_COLUMNS)
 
 
+def city_region_join(dim_city: DataFrame, city_strategy: DataFrame) -> DataFrame:
+    """Every city with its strategy rows (left join); both population columns kept under their own names."""
+    cities = dim_city.withColumnRenamed("population_size", "city_population")
+    regions = city_strategy.withColumnRenamed("population_size", "region_population")
+    return cities.join(regions, "city_id", "left")
+
+
 def city_info(dim_city: DataFrame, city_strategy: DataFrame, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
     """Cities of one country with their strategy rows; a city without one keeps a null territory.
 
@@ -90,6 +99,22 @@ def city_info(dim_city: DataFrame, city_strategy: DataFrame, country: str | None
     return cities.join(strategy, "city_id", "left")
 
 
+def atd_minutes(df: DataFrame) -> DataFrame:
+    """atd: fractional minutes from the eater request to the final state; may be zero or negative."""
+    return df.withColumn(
+        "atd", minutes_between(F.col("eater_request_timestamp_local"), F.col("order_final_state_timestamp_local")))
+
+
+def dispatch_trip_join(jobs: DataFrame, trips: DataFrame) -> DataFrame:
+    """Jobs with their trip rows on jobuuid = delivery_trip_uuid; repeated keys multiply rows."""
+    return jobs.join(trips, jobs["jobuuid"] == trips["delivery_trip_uuid"], "inner")
+
+
+def dispatch_city_join(df: DataFrame, cities: DataFrame) -> DataFrame:
+    """Rows with their city's country and territory (cities already restricted to one country)."""
+    return df.join(broadcast_if_small(cities), F.col("cityid") == F.col("city_id"), "inner")
+
+
 def week_window(trips: DataFrame, run_date: dt.date) -> DataFrame:
     """Trips whose UTC offered date lies in [run_date - 7 days, run_date).
 
@@ -135,11 +160,10 @@ def weekly_source_rows(dispatch_plans: DataFrame, trip_records: DataFrame, dim_c
     trips = trip_details(trip_records)
     if trips_filter is not None:
         trips = trips_filter(trips)
-    cities = broadcast_if_small(city_info(dim_city, city_strategy, country))
-    return (
-        jobs.join(trips, jobs["jobuuid"] == trips["delivery_trip_uuid"], "inner")
-        .join(cities, F.col("cityid") == F.col("city_id"), "inner")
-    )
+    return dispatch_city_join(dispatch_trip_join(jobs, trips), city_info(dim_city, city_strategy, country))
+
+
+week_window_filter = week_window
 
 
 def weekly_delivery_metrics(dispatch_plans: DataFrame, trip_records: DataFrame, dim_city: DataFrame,
