@@ -27,6 +27,8 @@ CASES = [
     (dashboard_jobs.standardize_job, dashboard_sql.STANDARDIZE_SQL),
     (dashboard_jobs.atd_vs_weather_job, dashboard_sql.ATD_VS_WEATHER_SQL),
     (dashboard_jobs.courier_activity_job, dashboard_sql.COURIER_ACTIVITY_SQL),
+    (dashboard_jobs.atd_by_weekday_hour_job, dashboard_sql.ATD_BY_WEEKDAY_HOUR_SQL),
+    (dashboard_jobs.atd_service_levels_job, dashboard_sql.ATD_SERVICE_LEVELS_SQL),
     (model_jobs.winsorize_bounds_job, dashboard_sql.WINSORIZE_BOUNDS_SQL),
     (model_jobs.prepare_training_rows_job, dashboard_sql.PREPARE_TRAINING_ROWS_SQL),
     (model_jobs.model_frame_job, dashboard_sql.MODEL_FRAME_SQL),

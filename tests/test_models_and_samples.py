@@ -197,3 +197,11 @@ def test_scatter_sample_equals_full_sort(spark, sf001):
     key = F.xxhash64(F.lit(7), "x_name", "delivery_trip_uuid", "x", "ATD")
     brute = pool.orderBy(key, "delivery_trip_uuid", "x", "ATD").limit(n)
     assert got.exceptAll(brute).isEmpty() and brute.exceptAll(got).isEmpty()
+
+
+def test_model_error_by_territory_adds_up(spark):
+    df = spark.createDataFrame([(0, 10.0, 12.0), (0, 20.0, 18.0), (1, 30.0, 33.0)],
+                               "territory_encoded int, ATD double, prediction double")
+    out = {r["territory_encoded"]: r for r in model_jobs.model_error_by_territory(df).collect()}
+    assert (out[0]["rows"], out[0]["mae"], out[0]["bias"]) == (2, 2.0, 0.0)
+    assert (out[1]["mae"], out[1]["bias"]) == (3.0, 3.0)

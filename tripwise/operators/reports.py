@@ -287,3 +287,24 @@ def standardize(df: DataFrame, cols: list[str], id_col: str = "delivery_trip_uui
         else:
             out.append(((F.col(c) - F.lit(m)) / F.lit(s)).alias(f"z_{c}"))
     return df.select(id_col, *out)
+
+
+def atd_by_weekday_hour(df: DataFrame) -> DataFrame:
+    """Orders and mean ATD per (weekday, hour) of the request: the dashboard's heat map."""
+    return (
+        df.filter(F.col("order_dayofweek").isNotNull() & F.col("order_hour").isNotNull())
+        .groupBy("order_dayofweek", "order_hour")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("orders"), F.avg("ATD").alias("mean_atd"))
+        .select(F.col("order_dayofweek").cast("int"), F.col("order_hour").cast("int"), "orders", "mean_atd")
+    )
+
+
+def atd_service_levels(df: DataFrame, thresholds: tuple[int, ...] = (45, 60)) -> DataFrame:
+    """Per territory and request week: orders with a delivery time, and the share above each threshold.
+
+    A null territory is its own group; rows without ATD do not count.
+    """
+    timed = df.filter(F.col("ATD").isNotNull() & F.col(REQUEST).isNotNull())
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("timed_orders")]
+    aggs += [F.avg(F.when(F.col("ATD") > t, 1.0).otherwise(0.0)).alias(f"share_over_{t}") for t in thresholds]
+    return timed.groupBy("territory", period_start(F.col(REQUEST), "weekly").alias("week")).agg(*aggs)

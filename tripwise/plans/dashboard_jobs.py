@@ -189,6 +189,13 @@ def courier_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return courier_activity(report_rows(spark, source_dir))
 
 
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def dashboard_refresh(processed: DataFrame, out_dir: str, start=None, end=None) -> dict[str, str]:
     """Filter once, persist, and write every report table; returns report name -> path."""
     rows = reports.date_range_filter(processed, start, end).persist()
@@ -204,6 +211,10 @@ def dashboard_refresh(processed: DataFrame, out_dir: str, start=None, end=None)
         "atd_by_weekend": reports.atd_by_weekend(rows),
         "scatter_sample": reports.scatter_sample(rows),
         "atd_trendline": reports.atd_trendline(rows),
+        "atd_by_weekday_hour": reports.atd_by_weekday_hour(rows),
+        "atd_service_levels": reports.atd_service_levels(rows),
+        "volume_by_period": _stack([reports.volume_by_period(rows, g) for g in GRAINS]),
+        "late_order_counts": _stack([reports.late_order_counts(rows, g) for g in GRAINS]),
     }
     for c in CATEGORIES:
         tables[f"atd_trend_by_{c}"] = reports.atd_trend_by_category(rows, c, "weekly")
@@ -226,3 +237,11 @@ def dashboard_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
         [(name, spark.read.parquet(p).count(), p) for name, p in paths.items()],
         "report string, rows bigint, path string",
     )
+
+
+def atd_by_weekday_hour_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.atd_by_weekday_hour(report_rows(spark, source_dir))
+
+
+def atd_service_levels_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.atd_service_levels(report_rows(spark, source_dir))

@@ -229,3 +229,18 @@ SELECT territory, CAST(eater_request_timestamp_local AS DATE) AS period, CAST(co
        CAST(count(DISTINCT driver_uuid) AS BIGINT) AS couriers, avg("ATD") AS mean_atd
 FROM interim GROUP BY 1, 2
 """
+
+ATD_BY_WEEKDAY_HOUR_SQL = f"""
+WITH {REPORT_CTES}
+SELECT order_dayofweek, order_hour, CAST(count(*) AS BIGINT) AS orders, avg("ATD") AS mean_atd
+FROM report WHERE order_dayofweek IS NOT NULL AND order_hour IS NOT NULL GROUP BY 1, 2
+"""
+
+ATD_SERVICE_LEVELS_SQL = f"""
+WITH {REPORT_CTES}
+SELECT territory, CAST(date_trunc('week', eater_request_timestamp_local) AS DATE) AS week,
+       CAST(count(*) AS BIGINT) AS timed_orders,
+       avg(CASE WHEN "ATD" > 45 THEN 1.0 ELSE 0.0 END) AS share_over_45,
+       avg(CASE WHEN "ATD" > 60 THEN 1.0 ELSE 0.0 END) AS share_over_60
+FROM report WHERE "ATD" IS NOT NULL AND eater_request_timestamp_local IS NOT NULL GROUP BY 1, 2
+"""

@@ -286,3 +286,21 @@ def score_new_deliveries_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out = work_dir(spark, "scored")
     sink_parquet(score_deliveries(spark, source_dir, store), f"{out}/scored.parquet")
     return spark.read.parquet(f"{out}/scored.parquet")
+
+
+def model_error_by_territory(scored: DataFrame) -> DataFrame:
+    """Test rows, MAE and mean signed error (prediction minus actual) per territory code."""
+    e = F.col("prediction") - F.col(TARGET)
+    return scored.groupBy("territory_encoded").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(e).alias("bias"),
+    )
+
+
+def model_error_by_territory_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the saved best model errs: its test-month error per territory code."""
+    store = ensure_model_store(spark, source_dir)
+    model = modeling.load_model(spark, f"{store}/best")
+    test = spark.read.parquet(f"{store}/split.parquet").filter(F.col("split") == "test")
+    return model_error_by_territory(model.predict(test))
