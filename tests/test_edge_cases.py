@@ -188,3 +188,18 @@ def test_reader_by_suffix(spark, tmp_path):
     (tmp_path / "X.CSV").write_text("a,b\n1, x \n")
     rows = readers.scan_by_extension(spark, str(tmp_path / "X.CSV")).collect()
     assert rows[0]["b"] == " x "
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf001):
+    from tripwise.plans import export_jobs, weekly_jobs
+
+    jobs = [weekly_jobs.weekly_delivery_metrics_job, export_jobs.stage_durations_job,
+            export_jobs.order_time_features_job, export_jobs.weather_join_job, export_jobs.clean_deliveries_job]
+    before = [sorted(map(tuple, job(spark, sf001).collect()), key=repr) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [sorted(map(tuple, job(spark, sf001).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for b, a in zip(before, after):
+        assert b == a

@@ -27,8 +27,14 @@ def safe_div(numerator: Column, denominator: Column) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Fractional minutes from start to end, sub-second parts kept; null if either is null."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(6e7)
+    """Fractional minutes from start to end, sub-second parts kept; null if either is null.
+
+    Zone-less timestamps are subtracted as wall-clock values (a day-time
+    interval), so the result never depends on the session time zone, even
+    across a daylight-saving change there.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(24,6)")
+    return (seconds * F.lit(1000000)).cast("bigint").cast("double") / F.lit(6e7)
 
 
 def monday_of(d: Column) -> Column:
@@ -53,8 +59,8 @@ def year_month(ts: Column) -> Column:
 
 
 def day_start(d: dt.date) -> Column:
-    """Midnight of a date as a zone-less timestamp literal."""
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    """Midnight of a date as a zone-less timestamp literal (built from text, so no zone applies)."""
+    return F.lit(f"{d:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
 
 
 def as_date(value) -> dt.date:
