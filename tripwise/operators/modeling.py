@@ -186,6 +186,20 @@ class TreeModel:
         return cls(meta["kind"], json.loads(meta["features"]), PipelineModel.load(f"{path}/pipeline"))
 
 
+ROWS_PER_BOOSTING_PARTITION = 250_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_BOOSTING_PARTITION) -> DataFrame:
+    """Coalesce (no shuffle) to about one partition per rows_per_partition rows, never adding any.
+
+    Boosting runs several short jobs per round, so on small inputs the
+    scheduling of many tiny tasks dominates; large inputs keep every
+    partition they have.
+    """
+    target = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
+
 def _tree_pipeline(estimator, features: list[str]) -> Pipeline:
     assembler = VectorAssembler(inputCols=features, outputCol="__features", handleInvalid="keep")
     return Pipeline(stages=[assembler, estimator])
@@ -204,17 +218,16 @@ def fit_boosted_shallow(train: DataFrame, features: list[str] = FEATURES, rounds
                         label: str = TARGET) -> TreeModel:
     """Gradient boosting, rate 0.1, trees of at most 32 leaves (depth 5) and 20 rows per leaf."""
     gbt = GBTRegressor(featuresCol="__features", labelCol=label, maxIter=rounds, stepSize=0.1, maxDepth=5,
-                       minInstancesPerNode=20, lossType="squared", seed=seed, maxBins=64,
-                       cacheNodeIds=True)
-    return TreeModel("boosted_shallow", features, _tree_pipeline(gbt, features).fit(train))
+                       minInstancesPerNode=20, lossType="squared", seed=seed, maxBins=64)
+    return TreeModel("boosted_shallow", features, _tree_pipeline(gbt, features).fit(right_sized(train)))
 
 
 def fit_boosted_deep(train: DataFrame, features: list[str] = FEATURES, rounds: int = 100, seed: int = 42,
                      label: str = TARGET) -> TreeModel:
     """Gradient boosting, rate 0.3, trees of depth 6."""
     gbt = GBTRegressor(featuresCol="__features", labelCol=label, maxIter=rounds, stepSize=0.3, maxDepth=6,
-                       lossType="squared", seed=seed, maxBins=64, cacheNodeIds=True)
-    return TreeModel("boosted_deep", features, _tree_pipeline(gbt, features).fit(train))
+                       lossType="squared", seed=seed, maxBins=64)
+    return TreeModel("boosted_deep", features, _tree_pipeline(gbt, features).fit(right_sized(train)))
 
 
 def fit_model(name: str, train: DataFrame, features: list[str] = FEATURES):
