@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIRECT_LIMIT = 5_000_000
+DIRECT_LIMIT = 1_000_000
 SKETCH_ACCURACY = 10_000
 _MAX_ROUNDS = 8
 
