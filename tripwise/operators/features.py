@@ -19,7 +19,7 @@ from tripwise.config import (
 )
 from tripwise.functions.columns import flag, minutes_between, safe_div, year_month
 from tripwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from tripwise.session import checkpoint_root
+from tripwise.session import checkpointed
 
 PROCESSED_FEATURES = [
     "order_hour",
@@ -156,8 +156,7 @@ def fit_category_dictionary(df: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small derived table once and cut its lineage with a reliable checkpoint."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def apply_category_dictionary(df: DataFrame, dictionary: DataFrame, cols: list[str] = CATEGORY_COLUMNS,

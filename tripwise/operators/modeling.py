@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.config import DATE_COLUMN, FEATURES, ID_COLUMN, TARGET
-from tripwise.session import checkpoint_root
 
 MODEL_NAMES = ["linear", "random_forest", "boosted_shallow", "boosted_deep"]
 
@@ -51,20 +50,6 @@ def temporal_split(frame: DataFrame, train_month: int = 3, test_month: int = 4)
     return frame.withColumn("split", split).filter(F.col("split").isNotNull())
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize to the shared checkpoint folder, cutting the lineage.
-
-    The input is persisted while the checkpoint is written, so the plan
-    runs once rather than once for the count and again for the write.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
-
-
 def _all_present(features: list[str]) -> Column:
     ok = F.lit(True)
     for c in features:

@@ -19,7 +19,7 @@ from tripwise.functions.bins import histogram_by_key
 from tripwise.functions.columns import as_date, day_start, period_start
 from tripwise.functions.quantiles import exact_quantiles
 from tripwise.functions.stats import student_t_quantile
-from tripwise.session import checkpoint_root
+from tripwise.session import checkpointed
 
 REQUEST = "eater_request_timestamp_local"
 
@@ -209,11 +209,6 @@ def atd_trendline(df: DataFrame, measures: list[str] = SCATTER_MEASURES, level:
     )
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _mean_by(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.avg("ATD").alias("mean_atd"))
 

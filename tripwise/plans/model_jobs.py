@@ -30,7 +30,7 @@ from tripwise.operators.outliers import (
     winsorize_bounds,
 )
 from tripwise.plans.export_jobs import dictionary_path_for, export_to_processed, processed_deliveries
-from tripwise.session import checkpoint_root, work_dir
+from tripwise.session import checkpoint_root, checkpointed, work_dir
 from tripwise.sources.readers import path_exists
 from tripwise.sources.sinks import sink_parquet
 from tripwise.sources.tables import export_tables
@@ -75,7 +75,7 @@ def prepare_training_rows(processed: DataFrame, bounds: DataFrame | None = None,
     """
     valid = valid_atd_filter(processed)
     if materialize_valid:
-        valid = modeling.checkpointed(valid)
+        valid = checkpointed(valid)
     if bounds is None:
         bounds = winsorize_bounds(valid, WINSORIZED_COLUMNS)
     return drop_duplicate_rows(clip_to_bounds(valid, bounds)), bounds
@@ -90,7 +90,7 @@ def training_data_from(processed: DataFrame, dictionary: DataFrame, features: li
     """Training rows, clip bounds, model table and monthly split of a processed table."""
     prepared, bounds = prepare_training_rows(processed, materialize_valid=True)
     # One checkpoint of the model columns serves the dropped-row count and both splits.
-    tagged = modeling.checkpointed(
+    tagged = checkpointed(
         prepared.select(ID_COLUMN, DATE_COLUMN, *features, TARGET).withColumn(
             "__complete", modeling.complete_rows(features))
     )

@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,3 +59,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("file:") or "://" not in path:
         os.makedirs(re.sub(r"^file:(//)?", "", path), exist_ok=True)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize to the shared checkpoint folder, cutting the lineage.
+
+    The input is persisted while the checkpoint is written, so its plan
+    runs once rather than once for the count and again for the write; the
+    result survives the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
