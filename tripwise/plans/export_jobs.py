@@ -217,10 +217,14 @@ def box_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.box_stats(typed_export(spark, source_dir), NUMERIC_EXPORT_COLUMNS)
 
 
-def export_profile(raw: DataFrame) -> dict[str, DataFrame]:
-    """Every profile table of the raw export, keyed by name."""
+def export_profile(raw: DataFrame, typed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every profile table of the raw export, keyed by name.
+
+    ``typed`` is the export after cleaning steps 2 to 4; pass a persisted
+    copy when the sections are computed one after another.
+    """
     raw = raw.select(*EXPORT_COLUMNS)
-    typed = cleaning.type_export(raw).persist()
+    typed = cleaning.type_export(raw) if typed is None else typed
     return {
         "preview": profiling.preview(raw, ["delivery_trip_uuid"]),
         "table_info": profiling.table_info(raw),
@@ -242,10 +246,14 @@ def export_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     The returned table lists each section with its row count and path.
     """
     out = work_dir(spark, "profile")
-    sections = export_profile(read_table(spark, source_dir, "delivery_export"))
-    rows = []
-    for name, df in sections.items():
-        path = f"{out}/{name}.parquet"
-        sink_parquet(df, path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+    raw = read_table(spark, source_dir, "delivery_export")
+    typed = cleaning.type_export(raw.select(*EXPORT_COLUMNS)).persist()
+    try:
+        rows = []
+        for name, df in export_profile(raw, typed).items():
+            path = f"{out}/{name}.parquet"
+            sink_parquet(df, path)
+            rows.append((name, spark.read.parquet(path).count(), path))
+    finally:
+        typed.unpersist()
     return spark.createDataFrame(rows, "section string, rows bigint, path string")
