@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.oracle import assert_same_rows
-from tripwise.operators.weekly import weekly_delivery_metrics
+from tripwise.operators.weekly import WEEKLY_COLUMNS, weekly_delivery_metrics
 from tripwise.plans import weekly_jobs, weekly_sql
 from tripwise.sources.tables import warehouse_tables
 from tripwise.streaming import jobs as streaming_jobs
@@ -79,3 +79,13 @@ def test_empty_week_clears_its_partition(spark, sf001, tmp_path):
 def test_streaming_weekly_matches_all_mondays(spark, sf001):
     df = streaming_jobs.streaming_weekly_metrics_job(spark, sf001)
     assert_same_rows(df, sf001, weekly_sql.STREAMING_WEEKLY_METRICS_SQL)
+
+
+def test_reload_late_weeks_replaces_only_late_weeks(spark, sf001, tmp_path):
+    table, location = "reload_late_test", str(tmp_path / "t")
+    dates = weekly_jobs.audits.mondays(weekly_jobs.SCHEDULE_FIRST, weekly_jobs.SCHEDULE_LAST)
+    weekly_jobs.weekly_incremental_load(spark, sf001, table, location, dates)
+    reloaded = weekly_jobs.reload_late_weeks(spark, sf001, table, location, dates)
+    late = weekly_jobs.weekly_late_arrivals_job(spark, sf001).filter("rows_late > 0").collect()
+    assert sorted(r["week_start_date"] for r in late) == reloaded
+    assert_same_rows(spark.table(table).select(*WEEKLY_COLUMNS), sf001, weekly_sql.WEEKLY_RELOAD_LATE_WEEKS_SQL)

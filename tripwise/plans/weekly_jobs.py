@@ -147,3 +147,30 @@ def export_weekly_reconciliation_job(spark: SparkSession, source_dir: str) -> Da
     weekly = schedule_rows(spark, source_dir)
     export = read_table(spark, source_dir, "delivery_export")
     return audits.export_weekly_reconciliation(weekly, export)
+
+
+def reload_late_weeks(spark: SparkSession, source_dir: str, table: str, location: str, run_dates,
+                      country: str = DEFAULT_COUNTRY) -> list[dt.date]:
+    """Reload the weeks whose dispatch messages landed on or after their run date.
+
+    The late-arrival audit names the weeks (a handful of rows); each is
+    replaced in full by the idempotent week load.  Returns the reloaded
+    week start dates.
+    """
+    create_weekly_table(spark, table, location)
+    t = warehouse_tables(spark, source_dir)
+    late = audits.weekly_late_arrivals(t.dispatch_plans, t.trip_records, t.dim_city, t.city_strategy, run_dates)
+    weeks = sorted(r["week_start_date"] for r in late.filter(F.col("rows_late") > 0).select("week_start_date").collect())
+    for week_start in weeks:
+        load_week(spark, source_dir, table, week_start + dt.timedelta(days=7), country)
+    return weeks
+
+
+def weekly_reload_late_weeks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the ten-Monday schedule, then reload its weeks with late messages; returns the table."""
+    root = work_dir(spark, "weekly-reload")
+    table = f"weekly_reload_{root.rsplit('-', 1)[-1]}"
+    dates = audits.mondays(SCHEDULE_FIRST, SCHEDULE_LAST)
+    weekly_incremental_load(spark, source_dir, table, f"{root}/table", dates)
+    reload_late_weeks(spark, source_dir, table, f"{root}/table", dates)
+    return spark.table(table).select(*WEEKLY_COLUMNS)

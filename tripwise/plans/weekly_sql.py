@@ -68,6 +68,7 @@ WHERE week_start_date + 7 BETWEEN DATE '2025-03-03' AND DATE '2025-05-05'
 """
 
 WEEKLY_INCREMENTAL_LOAD_SQL = WEEKLY_SCHEDULE_SQL
+WEEKLY_RELOAD_LATE_WEEKS_SQL = WEEKLY_SCHEDULE_SQL
 WEEKLY_BACKFILL_SQL = WEEKLY_SCHEDULE_SQL
 
 WEEKLY_LATE_ARRIVALS_SQL = f"""
