@@ -89,3 +89,18 @@ def test_reload_late_weeks_replaces_only_late_weeks(spark, sf001, tmp_path):
     late = weekly_jobs.weekly_late_arrivals_job(spark, sf001).filter("rows_late > 0").collect()
     assert sorted(r["week_start_date"] for r in late) == reloaded
     assert_same_rows(spark.table(table).select(*WEEKLY_COLUMNS), sf001, weekly_sql.WEEKLY_RELOAD_LATE_WEEKS_SQL)
+
+
+def test_backfill_replaces_a_partly_written_week(spark, sf001, tmp_path):
+    table, location, ledger = "backfill_partial_test", str(tmp_path / "table"), str(tmp_path / "ledger")
+
+    def stop_after_first_chunk(week):
+        raise weekly_jobs.StopRequested(week)
+
+    with pytest.raises(weekly_jobs.StopRequested):
+        weekly_jobs.weekly_backfill(spark, sf001, table, location, ledger, after_week=stop_after_first_chunk)
+    # Simulate a chunk that stopped half-way: stray copies of rows land in a week not yet recorded.
+    stray = weekly_jobs.weekly_delivery_metrics_job(spark, sf001, "2025-04-14")
+    weekly_jobs.append_rows(spark, stray.unionByName(stray), table)
+    result = weekly_jobs.weekly_backfill(spark, sf001, table, location, ledger)
+    assert_same_rows(result, sf001, weekly_sql.WEEKLY_BACKFILL_SQL)

@@ -12,7 +12,7 @@ from tripwise.functions.columns import as_date
 from tripwise.operators import audits
 from tripwise.operators.weekly import WEEKLY_COLUMNS, weekly_delivery_metrics, weekly_rows_for_schedule
 from tripwise.session import work_dir
-from tripwise.sources.sinks import create_weekly_table, overwrite_week
+from tripwise.sources.sinks import append_rows, clear_week, create_weekly_table, overwrite_week
 from tripwise.sources.tables import read_table, warehouse_tables
 
 DEFAULT_RUN_DATE = dt.date(2025, 3, 17)
@@ -65,27 +65,46 @@ def _completed_weeks(spark: SparkSession, ledger: str) -> set[dt.date]:
     return {r["week_start_date"] for r in rows}
 
 
+def load_weeks(spark: SparkSession, source_dir: str, table: str, run_dates,
+               country: str = DEFAULT_COUNTRY) -> None:
+    """Replace several week partitions with one scan of the facts.
+
+    Each week is first emptied, then the rows of all the weeks, computed
+    in a single pass, are appended.  Rerunning the call gives the same
+    table, so a chunk interrupted between the two steps is repaired by
+    running it again.
+    """
+    dates = sorted({as_date(d) for d in run_dates})
+    for d in dates:
+        clear_week(spark, table, d - dt.timedelta(days=7))
+    t = warehouse_tables(spark, source_dir)
+    rows = weekly_rows_for_schedule(t.dispatch_plans, t.trip_records, t.dim_city, t.city_strategy, dates, country)
+    append_rows(spark, rows, table)
+
+
 def weekly_backfill(spark: SparkSession, source_dir: str, table: str, location: str, ledger: str,
                     first=SCHEDULE_FIRST, last=SCHEDULE_LAST, country: str = DEFAULT_COUNTRY,
-                    after_week=None) -> DataFrame:
+                    after_week=None, weeks_per_pass: int = 4) -> DataFrame:
     """Load every weekly run date from first to last, resuming after a stop.
 
-    A week counts as done only once its partition is fully written and a
-    row for it is appended to the ledger.  On restart, weeks in the ledger
-    are skipped; a week that was being written when the job stopped is not
-    in the ledger and is therefore replaced in full.
+    Weeks not yet in the ledger are loaded ``weeks_per_pass`` at a time, so
+    a long backfill scans the facts once per chunk rather than once per
+    week.  A week counts as done only once its chunk is fully written and
+    a row for it is appended to the ledger; on restart, weeks in the
+    ledger are skipped and any other week is replaced in full.
     """
     create_weekly_table(spark, table, location)
     done = _completed_weeks(spark, ledger)
-    for run_date in audits.mondays(first, last):
-        week_start = run_date - dt.timedelta(days=7)
-        if week_start in done:
-            continue
-        load_week(spark, source_dir, table, run_date, country)
-        spark.createDataFrame([(week_start, dt.datetime.now())], "week_start_date date, loaded_at timestamp") \
+    pending = [d for d in audits.mondays(first, last) if d - dt.timedelta(days=7) not in done]
+    for i in range(0, len(pending), max(1, weeks_per_pass)):
+        chunk = pending[i:i + max(1, weeks_per_pass)]
+        load_weeks(spark, source_dir, table, chunk, country)
+        starts = [d - dt.timedelta(days=7) for d in chunk]
+        spark.createDataFrame([(w, dt.datetime.now()) for w in starts], "week_start_date date, loaded_at timestamp") \
             .coalesce(1).write.mode("append").parquet(ledger)
         if after_week is not None:
-            after_week(week_start)
+            for w in starts:
+                after_week(w)
     return spark.table(table).select(*WEEKLY_COLUMNS)
 
 

@@ -59,6 +59,7 @@ def overwrite_week(spark: SparkSession, weekly: DataFrame, name: str, week_start
     """
     view = f"__weekly_rows_{week_start:%Y%m%d}"
     weekly.select(*[c for c in WEEKLY_COLUMNS if c != "week_start_date"]).createOrReplaceTempView(view)
+    # A static partition spec replaces exactly this week.
     cols = ", ".join(c for c in WEEKLY_COLUMNS if c != "week_start_date")
     spark.sql(
         f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION (week_start_date = DATE'{week_start:%Y-%m-%d}') "
@@ -67,6 +68,12 @@ def overwrite_week(spark: SparkSession, weekly: DataFrame, name: str, week_start
     spark.catalog.dropTempView(view)
 
 
+def clear_week(spark: SparkSession, name: str, week_start: dt.date) -> None:
+    """Empty one week partition (a static overwrite with no rows)."""
+    empty = spark.createDataFrame([], WEEKLY_DDL).drop("week_start_date")
+    overwrite_week(spark, empty, name, week_start)
+
+
 def append_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Append by column name rather than position."""
     view = "__append_rows"
