@@ -104,3 +104,12 @@ def test_backfill_replaces_a_partly_written_week(spark, sf001, tmp_path):
     weekly_jobs.append_rows(spark, stray.unionByName(stray), table)
     result = weekly_jobs.weekly_backfill(spark, sf001, table, location, ledger)
     assert_same_rows(result, sf001, weekly_sql.WEEKLY_BACKFILL_SQL)
+
+
+def test_append_mode_duplicates_a_rerun(spark, sf001, tmp_path):
+    table, location = "append_mode_test", str(tmp_path / "t")
+    once = weekly_jobs.weekly_incremental_load(spark, sf001, table, location, ["2025-03-17"], mode="append").count()
+    twice = weekly_jobs.weekly_incremental_load(spark, sf001, table, location, ["2025-03-17"], mode="append").count()
+    assert twice == 2 * once
+    with pytest.raises(ValueError):
+        weekly_jobs.weekly_incremental_load(spark, sf001, table, location, ["2025-03-17"], mode="merge")

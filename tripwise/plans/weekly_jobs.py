@@ -27,19 +27,29 @@ def weekly_delivery_metrics_job(spark: SparkSession, source_dir: str, run_date=D
     return weekly_delivery_metrics(t.dispatch_plans, t.trip_records, t.dim_city, t.city_strategy, run_date, country)
 
 
-def load_week(spark: SparkSession, source_dir: str, table: str, run_date, country: str = DEFAULT_COUNTRY) -> None:
-    """Compute one run date's rows and replace that week's partition of the table."""
+def load_week(spark: SparkSession, source_dir: str, table: str, run_date, country: str = DEFAULT_COUNTRY,
+              mode: str = "replace") -> None:
+    """Compute one run date's rows and replace that week's partition of the table.
+
+    ``mode='append'`` adds the rows instead, as a plain insert would; a
+    rerun then duplicates the week, so replace is the default.
+    """
     run_date = as_date(run_date)
     rows = weekly_delivery_metrics_job(spark, source_dir, run_date, country)
-    overwrite_week(spark, rows, table, run_date - dt.timedelta(days=7))
+    if mode == "append":
+        append_rows(spark, rows, table)
+    elif mode == "replace":
+        overwrite_week(spark, rows, table, run_date - dt.timedelta(days=7))
+    else:
+        raise ValueError("mode must be 'replace' or 'append'")
 
 
 def weekly_incremental_load(spark: SparkSession, source_dir: str, table: str, location: str, run_dates,
-                            country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Create the table if absent, then load each run date in turn; reruns are idempotent."""
+                            country: str = DEFAULT_COUNTRY, mode: str = "replace") -> DataFrame:
+    """Create the table if absent, then load each run date in turn; with replace, reruns are idempotent."""
     create_weekly_table(spark, table, location)
     for d in run_dates:
-        load_week(spark, source_dir, table, d, country)
+        load_week(spark, source_dir, table, d, country, mode)
     return spark.table(table).select(*WEEKLY_COLUMNS)
 
 
