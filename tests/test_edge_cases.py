@@ -203,3 +203,25 @@ def test_results_do_not_depend_on_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for b, a in zip(before, after):
         assert b == a
+
+
+def test_named_weekly_steps(spark, sf001):
+    from tripwise.operators.weekly import atd_minutes, city_region_join
+    from tripwise.sources.tables import read_table
+
+    cities = read_table(spark, sf001, "dim_city")
+    joined = city_region_join(cities, read_table(spark, sf001, "city_strategy"))
+    assert {"city_population", "region_population", "territory"} <= set(joined.columns)
+    assert joined.select("city_id").distinct().count() == cities.count()
+    rows = spark.createDataFrame([(TS(2025, 3, 3, 1, 30), TS(2025, 3, 3, 1, 31, 30, 600000))],
+                                 "eater_request_timestamp_local timestamp_ntz, "
+                                 "order_final_state_timestamp_local timestamp_ntz")
+    assert atd_minutes(rows).first()["atd"] == pytest.approx(1.51)
+    cities.createOrReplaceTempView("cities_view")
+    assert readers.scan_table(spark, "cities_view").count() == cities.count()
+
+
+def test_winsorize_in_one_call(spark):
+    df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 4.0, 100.0, None]], "ATD double")
+    out = [r[0] for r in outliers.winsorize(df, ["ATD"]).collect()]
+    assert out[0] == pytest.approx(1.04) and out[4] == pytest.approx(96.16) and out[5] is None

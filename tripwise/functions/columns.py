@@ -16,11 +16,6 @@ def flag(predicate: Column) -> Column:
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def nan_to_null(c: Column) -> Column:
-    """Turn NaN into null so that comparisons and averages ignore it."""
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def safe_div(numerator: Column, denominator: Column) -> Column:
     """Division that gives null for a zero or null denominator, and never infinity."""
     return F.try_divide(numerator, F.when(denominator != 0, denominator))

@@ -94,8 +94,3 @@ def select_ranks(df: DataFrame, column: str, k0: int, k1: int, n: int,
         bracket = bracket.filter(v.between(lo, hi))
     ordered = bracket.agg(F.array_sort(F.collect_list(v)).alias("s")).first()["s"]
     return float(ordered[k0 - below]), float(ordered[k1 - below])
-
-
-def approx_quantile_exprs(c: Column, probs: list[float], accuracy: int = SKETCH_ACCURACY) -> Column:
-    """Sketch-based quantiles (rank error at most n / accuracy) as an array column."""
-    return F.percentile_approx(c, F.lit([float(p) for p in probs]), accuracy)

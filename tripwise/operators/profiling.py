@@ -22,10 +22,6 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
-
-
 def _long_format(df: DataFrame, cols: list[str], cast: str | None = None) -> DataFrame:
     """(column_name, value) pairs of the given columns, nulls kept."""
     return df.select(F.explode(F.array(*[

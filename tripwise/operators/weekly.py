@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULT_COUNTRY
-from tripwise.functions.columns import as_date, day_start, iso_week_label, minutes_between, monday_of
+from tripwise.functions.columns import as_date, day_start, iso_week_label, minutes_between
 from tripwise.functions.joins import broadcast_if_small
 
 WEEKLY_COLUMNS = [
@@ -207,14 +207,3 @@ def weekly_rows_for_schedule(dispatch_plans: DataFrame, trip_records: DataFrame,
     run_date = F.date_add(week_start, 7)
     joined = joined.filter(run_date.isin(*dates))
     return _weekly_select(joined, week_start, ("datestr",) if keep_datestr else ())
-
-
-def weekly_rows_by_monday(dispatch_plans: DataFrame, trip_records: DataFrame, dim_city: DataFrame,
-                          city_strategy: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Every selected row with no run-date window, labelled by the Monday of its UTC offered date."""
-    joined = weekly_source_rows(
-        dispatch_plans, trip_records, dim_city, city_strategy,
-        trips_filter=lambda t: t.filter(F.col("restaurant_offered_timestamp_utc").isNotNull()),
-        country=country,
-    )
-    return _weekly_select(joined, monday_of(F.col("restaurant_offered_timestamp_utc")))
