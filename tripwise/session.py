@@ -1,16 +1,13 @@
 """Session settings and the shared working folder.
 
 Jobs that write intermediate tables, checkpoints or models put them under
-the folder the cluster names in ``spark.checkpoint.dir``.  Only when that
-setting is absent (a laptop or a test) does ``work_dir`` create a private
-folder and register it as the checkpoint folder.
+the folder the cluster names in ``spark.checkpoint.dir``.  When that setting
+is absent, they use a folder inside the session's warehouse, which every
+executor reaches too.
 """
 
 from __future__ import annotations
 
-import os
-import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,23 +39,28 @@ def build_session(master: str = "local[*]", app_name: str = "tripwise", shuffle_
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; created locally only when the session names none."""
+    """The shared checkpoint folder; beside the warehouse tables when the session names none."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tripwise-"))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
     return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:") or "://" not in path:
-        os.makedirs(re.sub(r"^file:(//)?", "", path), exist_ok=True)
-    return path
+    """A path for one job run below the checkpoint folder; Spark creates it on the first write."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but stays columnar: later steps read
+    only the columns they use, and the loss of an executor costs nothing.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
