@@ -59,6 +59,14 @@ class DigestIndex:
         return rows.join(decided, "digest").select("doc_id", "digest", "keep_id", "group_size", F.coalesce(F.col("row") == F.col("kept_row"), F.lit(False)).alias("kept"))
 
 
+def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns; see ``DigestIndex.add``."""
+    kept = index.add(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), text_digest().alias("digest"))
+    staying = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
+    return staying.dropDuplicates(["id", "digest"]).select("doc.*")
+
+
 def new_index(spark: SparkSession) -> DigestIndex:
     """An empty index in the session's shared folder."""
     return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}", work_dir(spark, "digest-index"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.session import stored
@@ -24,14 +24,15 @@ MOST_REPEATS = 3
 _DIGIT_BITS, _DIGITS = 12, 3
 
 
+def _hash() -> Column:
+    """The 36 leading hash bits that decide about a document."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _DIGIT_BITS * _DIGITS)
+
+
 def _sized(docs: DataFrame) -> DataFrame:
-    """Id, source, words and a hash of 36 bits per document."""
-    return docs.select(
-        "doc_id",
-        F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _DIGIT_BITS * _DIGITS).alias("hash"),
-    )
+    """Id, source, words and hash per document."""
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"), _hash().alias("hash"))
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
@@ -98,6 +99,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float
     return sized.join(thresholds, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
+def draw_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
+    """The mix itself: the rows of ``docs`` with all their columns, each as often as ``mix_sources`` says."""
+    sized = stored(_sized(docs), "document-sizes")
+    thresholds = hash_thresholds(sized, source_targets(sized, weights, most)).withColumnRenamed("source", "of")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("source").cast("string").alias("source"), _hash().alias("hash"))
+    copies = F.col("repeats") + (F.col("hash") < F.col("below")).cast("int")
+    drawn = rows.join(thresholds, F.col("source").eqNullSafe(F.col("of"))).select("doc", copies.alias("copies")).filter("copies > 0")
+    return drawn.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+
+
 def mixed_documents(spark, sf_dir: str) -> DataFrame:
     """Words that a mix weighted 5, 2, 1 by source takes from every document."""
     mix = mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
