@@ -129,8 +129,10 @@ def _compare(percent: int):
         for batch in batches:
             a, b = [], []
             for members in batch.column("members"):
-                keys = members.values.field(0).to_numpy()
-                label = linked([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in members.values.field(1)], percent)
+                # in order of their keys, so that sets which meet in several trees get the same link
+                members = members.values.take(pa.array(np.argsort(members.values.field(0).to_numpy())))
+                keys = members.field(0).to_numpy()
+                label = linked([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in members.field(1)], percent)
                 tied = label != np.arange(len(label))
                 a.append(keys[tied])
                 b.append(keys[label[tied]])
@@ -200,7 +202,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     known = smallest_reachable(first).withColumnRenamed("node", "set_key")
     joined = distinct.select("set_key", "tokens").join(known, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     second = links(tree_nodes(joined, range(FIRST_TREES, TREES)))
-    groups = smallest_reachable(first.union(second)).withColumnRenamed("node", "set_key")
+    groups = smallest_reachable(known.select(F.col("set_key").alias("a"), F.col("component").alias("b")).union(second)).withColumnRenamed("node", "set_key")
 
     member = distinct.select("set_key", "first_id").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
