@@ -148,15 +148,19 @@ def _meeting(members: DataFrame) -> DataFrame:
     return members.join(nodes.select("node", "size"), "node")
 
 
-def tree_nodes(sketches: DataFrame, trees: range) -> DataFrame:
-    """Where the paths of each set end: ``node``, ``size``, ``set_key``, ``component`` and ``tokens``.
+def first_nodes(sketches: DataFrame) -> DataFrame:
+    """Where the sets meet after the first tokens of each tree: ``tree``, ``node``, ``set_key``, ``component``, ``tokens`` and ``size``."""
+    path = lambda tree: F.xxhash64(F.lit(tree), *(F.col("tokens")[tree * FIRST_TOKENS + k] for k in range(FIRST_TOKENS)))
+    paths = sketches.select("*", F.posexplode(F.array(*map(path, range(TREES)))).alias("tree", "node"))
+    return stored(_meeting(paths), "tree-nodes")
+
 
-    Crowded nodes branch until every node has at most ``NODE_SETS`` sets.  If
-    sets agree in all their tokens, they are dealt into parts that share the
-    node's first set, to which such sets are certainly similar.
+def small_nodes(found: DataFrame) -> DataFrame:
+    """The same sets in nodes of at most ``NODE_SETS``: crowded nodes branch until their parts are small.
+
+    If sets agree in all their tokens, they are dealt into parts that share
+    the node's first set, to which such sets are certainly similar.
     """
-    path = lambda tree: F.xxhash64(F.lit(tree), *(F.col("tokens")[tree * FIRST_TOKENS + k] for k in range(FIRST_TOKENS)))
-    found = stored(_meeting(sketches.withColumn("node", F.explode(F.array(*map(path, trees))))), "tree-nodes")
     small, crowded, depth = found.filter(F.col("size") <= NODE_SETS), found.filter(F.col("size") > NODE_SETS), 0
     while not crowded.isEmpty():
         if depth == len(_TOKEN_SEEDS):
@@ -180,17 +184,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     and ``kept`` (whether that is its own).  Two sets are linked if their
     intersection is at least ``similar_percent`` of their union; every link
     is confirmed on full sets.  Letters A-Z count as lower case.  Null texts
-    and those without words are linked with nothing.  Null ids stay null, and
-    count as largest.  Rows that repeat an id and a text share a result.
-    Other columns are ignored.
+    and those without words are linked with nothing, as are sets that only
+    documents without an id hold.  Rows that repeat an id and a text share a
+    result.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(texts.mapInArrow(_sketch(shingle_words), "doc_id long, set_key long, n_shingles long, tokens array<int>"), "shingle-sketches")
     distinct = stored(sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.min_by("tokens", "doc_id").alias("tokens")), "shingle-sets")
 
-    alone = distinct.select("set_key", "tokens", F.col("set_key").alias("component"))
-    everywhere = tree_nodes(alone, range(TREES))
-    wanted = distinct.join(everywhere.select("set_key").distinct(), "set_key").select("set_key", F.col("first_id").alias("doc_id"))
+    nodes = first_nodes(distinct.select("set_key", "tokens", F.col("set_key").alias("component")))
+    wanted = distinct.join(nodes.select("set_key").distinct(), "set_key").select("set_key", F.col("first_id").alias("doc_id"))
     sets = stored(texts.join(wanted, "doc_id").mapInArrow(_full_sets(shingle_words), "set_key long, shingles binary"), "full-sets")
 
     def links(nodes: DataFrame) -> DataFrame:
@@ -198,10 +201,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         together = members.groupBy("node").agg(F.collect_list(F.struct("set_key", "shingles")).alias("members"))
         return stored(together.mapInArrow(_compare(similar_percent), "a long, b long"), "set-links")
 
-    first = links(tree_nodes(alone, range(FIRST_TREES)))
+    first = links(small_nodes(nodes.filter(F.col("tree") < FIRST_TREES)))
     known = smallest_reachable(first).withColumnRenamed("node", "set_key")
-    joined = distinct.select("set_key", "tokens").join(known, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    second = links(tree_nodes(joined, range(FIRST_TREES, TREES)))
+    later = nodes.filter(F.col("tree") >= FIRST_TREES).drop("component", "size").join(known, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    second = links(small_nodes(stored(_meeting(later), "tree-nodes")))
     groups = smallest_reachable(known.select(F.col("set_key").alias("a"), F.col("component").alias("b")).union(second)).withColumnRenamed("node", "set_key")
 
     member = distinct.select("set_key", "first_id").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
