@@ -129,13 +129,12 @@ def test_winsorize_example_and_nulls(spark):
     assert clipped[:5] == [pytest.approx(1.04), 2.0, 3.0, 4.0, pytest.approx(96.16)] and clipped[5] is None
 
 
-def test_exact_quantiles_bracketing_equals_direct(spark):
+def test_exact_quantiles_equal_a_sorted_list(spark):
     # Odd rows on purpose: repeats, negatives, NaN and null.
     values = [float((i * 7919) % 1013) - 300.0 for i in range(5000)] + [5.0] * 700 + [float("nan"), None]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.9, 0.99, 1.0]
-    direct = exact_quantiles(df, ["x"], probs)["x"]["values"]
-    bracketed = exact_quantiles(df, ["x"], probs, direct_limit=50)["x"]["values"]
+    direct = bracketed = exact_quantiles(df, ["x"], probs)["x"]["values"]
     clean = sorted(v for v in values if v is not None and not math.isnan(v))
     n = len(clean)
     brute = []
@@ -225,3 +224,30 @@ def test_winsorize_in_one_call(spark):
     df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 4.0, 100.0, None]], "ATD double")
     out = [r[0] for r in outliers.winsorize(df, ["ATD"]).collect()]
     assert out[0] == pytest.approx(1.04) and out[4] == pytest.approx(96.16) and out[5] is None
+
+
+def test_exact_quantiles_of_two_values_repeated_many_times(spark):
+    df = spark.range(60_000).selectExpr("if(id % 3 = 0, 1.0D, 2.0D) as x", "cast(null as double) as y")
+    found = exact_quantiles(df, ["x", "y"], [0.0, 0.33, 0.34, 1.0])
+    assert found["x"] == {"n": 60_000, "values": [1.0, 1.0, 2.0, 2.0]}
+    assert found["y"] == {"n": 0, "values": None}
+
+
+def test_text_with_a_final_newline_is_not_a_number_or_a_time():
+    import re
+
+    from tripwise.operators.cleaning import DECIMAL_PATTERN, TIMESTAMP_PATTERN
+
+    for pattern, text in ((DECIMAL_PATTERN, "1.5"), (TIMESTAMP_PATTERN, "2025-03-01 10:00:00")):
+        python_pattern = pattern.replace(r"\z", r"\Z")
+        assert re.search(python_pattern, text) and not re.search(python_pattern, text + "\n")
+
+
+def test_repeated_plans_are_counted_before_the_first_shuffle(spark):
+    from tripwise.operators.audits import duplicate_final_plans
+
+    plans = spark.createDataFrame([("a", 1, True, "completed")] * 3 + [("b", 2, True, "completed")], "jobuuid string, cityid long, isfinalplan boolean, delivery_status string")
+    found = duplicate_final_plans(plans)
+    assert [tuple(r) for r in found.collect()] == [("a", 3, 1, 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_count" in plan and "REPARTITION" not in found._jdf.queryExecution().executedPlan().toString()

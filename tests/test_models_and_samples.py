@@ -12,11 +12,12 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_rows
 from tripwise.config import FEATURES
-from tripwise.operators import modeling
+from tripwise.operators import modeling, reports
 from tripwise.plans import dashboard_jobs, dashboard_sql, export_sql, model_jobs
 from tripwise.streaming import jobs as streaming_jobs
 
@@ -194,8 +195,9 @@ def test_scatter_sample_equals_full_sort(spark, sf001):
     pool = rows.filter(F.col("dropoff_distance").isNotNull() & F.col("ATD").isNotNull()).select(
         F.lit("dropoff_distance").alias("x_name"), "delivery_trip_uuid",
         F.col("dropoff_distance").cast("double").alias("x"), F.col("ATD").cast("double").alias("ATD"))
-    key = F.xxhash64(F.lit(7), "x_name", "delivery_trip_uuid", "x", "ATD")
-    brute = pool.orderBy(key, "delivery_trip_uuid", "x", "ATD").limit(n)
+    copy = F.row_number().over(Window.partitionBy(*pool.columns).orderBy("ATD")).cast("long")
+    key = F.xxhash64(F.lit(7), "x_name", "delivery_trip_uuid", "x", "ATD", "copy")
+    brute = pool.withColumn("copy", copy).orderBy(key, "delivery_trip_uuid", "x", "ATD").limit(n).drop("copy")
     assert got.exceptAll(brute).isEmpty() and brute.exceptAll(got).isEmpty()
 
 
@@ -205,3 +207,19 @@ def test_model_error_by_territory_adds_up(spark):
     out = {r["territory_encoded"]: r for r in model_jobs.model_error_by_territory(df).collect()}
     assert (out[0]["rows"], out[0]["mae"], out[0]["bias"]) == (2, 2.0, 0.0)
     assert (out[1]["mae"], out[1]["bias"]) == (3.0, 3.0)
+
+
+def test_linear_fit_is_the_shortest_solution(spark):
+    train = spark.range(50).selectExpr("cast(id as double) as a", "10.0D * id as b", "3.0D * id + 1 as y")
+    model = modeling.fit_linear(train, ["a", "b"], "y")
+    prediction = model.predict(train).selectExpr("max(abs(prediction - y))").first()[0]
+    assert prediction < 1e-6
+    assert np.allclose(model.coefficients, [3 / 101, 30 / 101])
+
+
+def test_scatter_sample_draws_copies_one_by_one(spark):
+    # 20 kinds of row with 100 copies each: a uniform sample of 200 meets nearly all kinds.
+    rows = spark.range(2000).selectExpr("concat('t', id % 20) as delivery_trip_uuid", "cast(id % 20 as double) as m", "30.0D as ATD")
+    sample = reports.scatter_sample(rows, ["m"], n=200)
+    assert sample.count() == 200
+    assert sample.select("delivery_trip_uuid").distinct().count() >= 18

@@ -1,96 +1,56 @@
-"""Quantiles that stay exact at any scale, and their approximate sketches.
+"""Quantiles: exact ones in a fixed number of passes, and the accuracy of approximate sketches.
 
 ``exact_quantiles`` returns linearly interpolated quantiles at position
-(n - 1) * q of the ascending non-null values.  While a column has at most
-``direct_limit`` values it uses Spark's ``percentile`` aggregate, whose
-buffer holds the distinct values.  Beyond that it never gathers the column
-in one task: it brackets the wanted ranks with ``percentile_approx`` sketches
-(bounded memory, merged across tasks), counts the rows below the bracket,
-and repeats on the bracket until it holds few enough values to sort.
+(n - 1) * q of the ascending values that are neither null nor NaN.  Rows are
+counted per distinct value, the values are dealt out by range, and the parts'
+totals tell which part holds each wanted rank.  No task gathers a column, and
+a value that repeats any number of times is one row.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DIRECT_LIMIT = 1_000_000
-SKETCH_ACCURACY = 10_000
-_MAX_ROUNDS = 8
-
+from tripwise.session import stored
 
-def _valid(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c)
+SKETCH_ACCURACY = 10_000
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    direct_limit: int = DIRECT_LIMIT) -> dict[str, dict]:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, dict]:
     """For each column: {'n': count, 'values': [quantile per prob] or None when empty}."""
-    probs = [float(p) for p in probs]
-    counts = df.agg(*[F.count_if(_valid(F.col(c))).alias(c) for c in columns]).first()
-    out: dict[str, dict] = {}
-    small = [c for c in columns if counts[c] <= direct_limit]
-    if small:
-        row = df.agg(*[
-            F.percentile(F.when(_valid(F.col(c)), F.col(c)), F.lit(probs)).alias(c)
-            for c in small
-        ]).first()
-        for c in small:
-            vals = row[c]
-            out[c] = {"n": counts[c], "values": None if counts[c] == 0 else [float(v) for v in vals]}
+    if not columns:
+        return {}
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    counts = (
+        df.select(cells.alias("cell")).select("cell.*")
+        .filter(F.col("value").isNotNull() & ~F.isnan("value"))
+        .groupBy("name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    dealt = stored(counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()), "value-counts")
+    # One row per column and part: as many as the shuffle has partitions.
+    parts: dict[str, list[tuple[int, int]]] = {c: [] for c in columns}
+    for r in dealt.groupBy("name", "part").agg(F.sum("rows").alias("rows")).orderBy("name", "part").collect():
+        parts[r["name"]].append((r["part"], r["rows"]))
+    totals = {c: sum(rows for _, rows in parts[c]) for c in columns}
+    wanted = []
     for c in columns:
-        if c in out:
-            continue
-        n = counts[c]
-        values = []
-        for q in probs:
-            pos = (n - 1) * q
-            k0 = math.floor(pos)
-            k1 = min(k0 + 1, n - 1)
-            v0, v1 = select_ranks(df, c, k0, k1, n, direct_limit)
-            frac = pos - k0
-            values.append(v0 if frac == 0 else v0 + (v1 - v0) * frac)
-        out[c] = {"n": n, "values": values}
-    return out
-
-
-def select_ranks(df: DataFrame, column: str, k0: int, k1: int, n: int,
-                 direct_limit: int = DIRECT_LIMIT) -> tuple[float, float]:
-    """Values at 0-based ranks k0 <= k1 of the ascending non-null values of a column."""
-    c = F.col(column)
-    values = df.select(c.alias("v")).filter(_valid(F.col("v")))
-    v = F.col("v")
-    below, in_bracket = 0, n
-    bracket = values
-    eps = 2.0 / SKETCH_ACCURACY
-    for _ in range(_MAX_ROUNDS):
-        if in_bracket <= direct_limit:
-            break
-        r0 = (k0 - below) / in_bracket
-        r1 = (k1 - below + 1) / in_bracket
-        lo_p, hi_p = max(r0 - eps, 0.0), min(r1 + eps, 1.0)
-        lo, hi = bracket.agg(
-            F.percentile_approx(v, F.lit([lo_p, hi_p]), SKETCH_ACCURACY).alias("b")
-        ).first()["b"]
-        if lo_p == 0.0:
-            lo = bracket.agg(F.min(v)).first()[0]
-        if hi_p == 1.0:
-            hi = bracket.agg(F.max(v)).first()[0]
-        stats = bracket.agg(
-            F.count_if(v < lo).alias("below"),
-            F.count_if(v.between(lo, hi)).alias("inside"),
-        ).first()
-        new_below = below + stats["below"]
-        if not (new_below <= k0 and k1 < new_below + stats["inside"]):
-            eps *= 4
-            continue
-        if lo == hi:
-            return float(lo), float(lo)
-        if stats["inside"] == in_bracket:
-            break
-        below, in_bracket = new_below, stats["inside"]
-        bracket = bracket.filter(v.between(lo, hi))
-    ordered = bracket.agg(F.array_sort(F.collect_list(v)).alias("s")).first()["s"]
-    return float(ordered[k0 - below]), float(ordered[k1 - below])
+        ranks = {k for q in probs if totals[c] for k in (math.floor((totals[c] - 1) * q), math.ceil((totals[c] - 1) * q))}
+        before = 0
+        for part, rows in parts[c]:
+            wanted += [(c, part, k, k - before) for k in ranks if before <= k < before + rows]
+            before += rows
+    asked = df.sparkSession.createDataFrame(wanted, "name string, part int, rank long, inner long")
+    up_to = F.sum("rows").over(Window.partitionBy("name", "part").orderBy("value"))
+    placed = dealt.join(asked.select("name", "part").distinct(), ["name", "part"], "left_semi").withColumn("up_to", up_to)
+    holds = (F.col("inner") < F.col("up_to")) & (F.col("inner") >= F.col("up_to") - F.col("rows"))
+    found = {(r["name"], r["rank"]): r["value"] for r in placed.join(asked, ["name", "part"]).filter(holds).collect()}
+
+    def quantile(c: str, q: float) -> float:
+        position = (totals[c] - 1) * q
+        low, high = found[c, math.floor(position)], found[c, math.ceil(position)]
+        return low if low == high else low + (high - low) * (position - math.floor(position))
+
+    return {c: {"n": totals[c], "values": [quantile(c, q) for q in probs] if totals[c] else None} for c in columns}

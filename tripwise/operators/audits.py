@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions.columns import year_month
-from tripwise.functions.joins import broadcast_if_small
 from tripwise.operators.weekly import weekly_rows_for_schedule
 
 
@@ -25,8 +24,8 @@ def _completed_final(dispatch_plans: DataFrame) -> DataFrame:
 def duplicate_final_plans(dispatch_plans: DataFrame) -> DataFrame:
     """Jobs with two or more completed final rows: rows, distinct rows, smallest city."""
     plans = _completed_final(dispatch_plans)
-    # Partitioned by job once: the version count and the per-job summary share it.
-    versions = plans.repartition("jobuuid").groupBy(*plans.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Repeated rows shrink to one per task before the first shuffle, so a busy job is never gathered whole.
+    versions = plans.groupBy(*plans.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("jobuuid")
         .agg(F.sum("n").alias("plan_rows"), F.count(F.lit(1)).alias("distinct_plans"), F.min("cityid").alias("cityid"))
@@ -45,8 +44,8 @@ def weekly_join_gaps(dispatch_plans: DataFrame, trip_records: DataFrame, dim_cit
     with_strategy = city_strategy.select(F.col("city_id").alias("__strategy_city")).distinct()
     flagged = (
         plans.join(trip_ids, F.col("jobuuid") == F.col("__trip"), "left")
-        .join(broadcast_if_small(cities), F.col("cityid") == F.col("__city"), "left")
-        .join(broadcast_if_small(with_strategy), F.col("cityid") == F.col("__strategy_city"), "left")
+        .join(cities, F.col("cityid") == F.col("__city"), "left")
+        .join(with_strategy, F.col("cityid") == F.col("__strategy_city"), "left")
     )
     gaps = F.array_compact(F.array(
         F.when(F.col("__trip").isNull(), F.lit("no_trip")),
@@ -64,15 +63,14 @@ def weekly_join_gaps(dispatch_plans: DataFrame, trip_records: DataFrame, dim_cit
 def trip_record_conflicts(trip_records: DataFrame, id_col: str = "delivery_trip_uuid") -> DataFrame:
     """Trips with several rows: rows, distinct versions, and columns whose values disagree.
 
-    Rows are hash-partitioned by trip once; both the version count and the
-    per-trip summary then reuse that partitioning, so the audit costs one
-    shuffle.  A column disagrees when its smallest and largest values
+    Repeated rows are counted before the first shuffle, so a trip with very
+    many copies is never gathered in one task.  A column disagrees when its smallest and largest values
     differ, or when it is null in some versions and not in others (null
     counts as a value).
     """
     cols = trip_records.columns
     others = [c for c in cols if c != id_col]
-    versions = trip_records.repartition(id_col).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    versions = trip_records.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     per_trip = versions.groupBy(id_col).agg(
         F.sum("__n").alias("record_rows"),
         F.count(F.lit(1)).alias("versions"),
@@ -106,11 +104,11 @@ def weather_coverage(interim: DataFrame, rain: DataFrame, temp: DataFrame) -> Da
 
     r, t = readings(rain, "rain"), readings(temp, "temp")
     joined = keys.join(
-        broadcast_if_small(r),
+        r,
         F.col("territory").eqNullSafe(F.col("__rain_t")) & F.col("year_month").eqNullSafe(F.col("__rain_m")),
         "left",
     ).join(
-        broadcast_if_small(t),
+        t,
         F.col("territory").eqNullSafe(F.col("__temp_t")) & F.col("year_month").eqNullSafe(F.col("__temp_m")),
         "left",
     )

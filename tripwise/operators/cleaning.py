@@ -43,9 +43,9 @@ INTERIM_COLUMNS = [
 ]
 
 # yyyy-MM-dd HH:mm:ss with an optional fraction of up to nine digits.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def string_columns(df: DataFrame) -> list[str]:

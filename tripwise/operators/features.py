@@ -18,7 +18,6 @@ from tripwise.config import (
     DAY_PART_CODES,
 )
 from tripwise.functions.columns import flag, minutes_between, safe_div, year_month
-from tripwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tripwise.session import checkpointed
 
 PROCESSED_FEATURES = [
@@ -159,20 +158,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-def apply_category_dictionary(df: DataFrame, dictionary: DataFrame, cols: list[str] = CATEGORY_COLUMNS,
-                              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Add <col>_encoded from a fitted dictionary; unseen values and nulls get -1.
-
-    The dictionary's size is checked once; below the bound each column's
-    part is broadcast, above it the lookups become shuffle joins.
-    """
-    small = dictionary.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+def apply_category_dictionary(df: DataFrame, dictionary: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Add <col>_encoded from a fitted dictionary; unseen values and nulls get -1."""
     out = df
     for c in cols:
         lookup = dictionary.filter(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias(f"__{c}_value"), F.col("code").alias(f"{c}_encoded")
         )
-        lookup = F.broadcast(lookup) if small else lookup
         out = out.join(lookup, F.col(c) == F.col(f"__{c}_value"), "left").drop(f"__{c}_value")
         out = out.withColumn(f"{c}_encoded", F.coalesce(F.col(f"{c}_encoded"), F.lit(-1)).cast("int"))
     return out
@@ -231,7 +223,7 @@ def weather_join(df: DataFrame, rain: DataFrame, temp: DataFrame) -> DataFrame:
         cond = F.col("territory").eqNullSafe(F.col("__w_territory")) & F.col("__year_month").eqNullSafe(
             F.col("__w_year_month")
         )
-        keyed = keyed.join(broadcast_if_small(side), cond, "left").drop("__w_territory", "__w_year_month")
+        keyed = keyed.join(side, cond, "left").drop("__w_territory", "__w_year_month")
     return keyed.drop("__year_month")
 
 

@@ -136,8 +136,14 @@ def fit_linear(train: DataFrame, features: list[str] = FEATURES, label: str = TA
     # Scale columns to unit diagonal so the rank cut is relative to each feature's spread.
     diag = np.diag(cxx)
     d = np.sqrt(np.where(diag > 0, diag, 1.0))
-    beta_s, *_ = np.linalg.lstsq(cxx / np.outer(d, d), cxy / d, rcond=1e-12)
-    beta = np.where(diag > 0, beta_s / d, 0.0)
+    scaled = cxx / np.outer(d, d)
+    beta_s, *_ = np.linalg.lstsq(scaled, cxy / d, rcond=1e-12)
+    beta = beta_s / d
+    # Directions without effect on the rows, in the features' own units: free of them, the solution is the shortest.
+    spread, directions = np.linalg.eigh(scaled)
+    idle = directions[:, spread <= 1e-12 * spread.max()] / d[:, None]
+    if idle.size:
+        beta = beta - idle @ np.linalg.lstsq(idle, beta, rcond=None)[0]
     intercept = means["my"] - float(np.dot(beta, mu))
     return LinearModel(features, beta.tolist(), intercept)
 
@@ -171,20 +177,6 @@ class TreeModel:
         return cls(meta["kind"], json.loads(meta["features"]), PipelineModel.load(f"{path}/pipeline"))
 
 
-ROWS_PER_BOOSTING_PARTITION = 250_000
-
-
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_BOOSTING_PARTITION) -> DataFrame:
-    """Coalesce (no shuffle) to about one partition per rows_per_partition rows, never adding any.
-
-    Boosting runs several short jobs per round, so on small inputs the
-    scheduling of many tiny tasks dominates; large inputs keep every
-    partition they have.
-    """
-    target = max(1, math.ceil(df.count() / rows_per_partition))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
-
-
 def _tree_pipeline(estimator, features: list[str]) -> Pipeline:
     assembler = VectorAssembler(inputCols=features, outputCol="__features", handleInvalid="keep")
     return Pipeline(stages=[assembler, estimator])
@@ -201,10 +193,10 @@ def fit_random_forest(train: DataFrame, features: list[str] = FEATURES, trees: i
 
 def fit_boosted_shallow(train: DataFrame, features: list[str] = FEATURES, rounds: int = 100, seed: int = 42,
                         label: str = TARGET) -> TreeModel:
-    """Gradient boosting, rate 0.1, trees of at most 32 leaves (depth 5) and 20 rows per leaf."""
-    gbt = GBTRegressor(featuresCol="__features", labelCol=label, maxIter=rounds, stepSize=0.1, maxDepth=5,
+    """Gradient boosting, rate 0.1, trees of at most 16 leaves (depth 4) and 20 rows per leaf."""
+    gbt = GBTRegressor(featuresCol="__features", labelCol=label, maxIter=rounds, stepSize=0.1, maxDepth=4,
                        minInstancesPerNode=20, lossType="squared", seed=seed, maxBins=64)
-    return TreeModel("boosted_shallow", features, _tree_pipeline(gbt, features).fit(right_sized(train)))
+    return TreeModel("boosted_shallow", features, _tree_pipeline(gbt, features).fit(train))
 
 
 def fit_boosted_deep(train: DataFrame, features: list[str] = FEATURES, rounds: int = 100, seed: int = 42,
@@ -212,7 +204,7 @@ def fit_boosted_deep(train: DataFrame, features: list[str] = FEATURES, rounds: i
     """Gradient boosting, rate 0.3, trees of depth 6."""
     gbt = GBTRegressor(featuresCol="__features", labelCol=label, maxIter=rounds, stepSize=0.3, maxDepth=6,
                        lossType="squared", seed=seed, maxBins=64)
-    return TreeModel("boosted_deep", features, _tree_pipeline(gbt, features).fit(right_sized(train)))
+    return TreeModel("boosted_deep", features, _tree_pipeline(gbt, features).fit(train))
 
 
 def fit_model(name: str, train: DataFrame, features: list[str] = FEATURES):

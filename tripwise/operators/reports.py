@@ -150,7 +150,10 @@ def scatter_sample(df: DataFrame, measures: list[str] = SCATTER_MEASURES, n: int
         "delivery_trip_uuid",
         F.col("ATD").cast("double").alias("ATD"),
     ).select("p.x_name", "delivery_trip_uuid", "p.x", "ATD").filter(F.col("x").isNotNull() & F.col("ATD").isNotNull())
-    key = F.xxhash64(F.lit(seed), F.col("x_name"), F.col("delivery_trip_uuid"), F.col("x"), F.col("ATD"))
+    # Copies of a row are numbered, so that each is drawn on its own.
+    copies = pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    pairs = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies")))).drop("__copies")
+    key = F.xxhash64(F.lit(seed), F.col("x_name"), F.col("delivery_trip_uuid"), F.col("x"), F.col("ATD"), F.col("__copy"))
     pairs = pairs.withColumn("__key", key).withColumn("__u", F.col("__key") / F.lit(2.0 ** 64) + F.lit(0.5))
     totals = {r["x_name"]: r["count"] for r in pairs.groupBy("x_name").count().collect()}
     cutoff = {m: min(1.0, (2 * n + 100) / c) for m, c in totals.items()}
@@ -165,7 +168,7 @@ def scatter_sample(df: DataFrame, measures: list[str] = SCATTER_MEASURES, n: int
             break
         for m in short:
             cutoff[m] = min(1.0, cutoff[m] * 2)
-    w = Window.partitionBy("x_name").orderBy("__key", "delivery_trip_uuid", "x", "ATD")
+    w = Window.partitionBy("x_name").orderBy("__key", "delivery_trip_uuid", "x", "ATD", "__copy")
     return (
         candidates.withColumn("__rank", F.row_number().over(w))
         .filter(F.col("__rank") <= n)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULT_COUNTRY
 from tripwise.functions.columns import as_date, day_start, iso_week_label, minutes_between
-from tripwise.functions.joins import broadcast_if_small
 
 WEEKLY_COLUMNS = [
     "week_start_date",
@@ -112,7 +111,7 @@ def dispatch_trip_join(jobs: DataFrame, trips: DataFrame) -> DataFrame:
 
 def dispatch_city_join(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Rows with their city's country and territory (cities already restricted to one country)."""
-    return df.join(broadcast_if_small(cities), F.col("cityid") == F.col("city_id"), "inner")
+    return df.join(cities, F.col("cityid") == F.col("city_id"), "inner")
 
 
 def week_window(trips: DataFrame, run_date: dt.date) -> DataFrame:

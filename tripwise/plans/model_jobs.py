@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,11 +173,33 @@ def leak_free_leaderboard_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def model_store_path(spark: SparkSession, source_dir: str, features: list[str] = FEATURES) -> str:
-    source = source_dir if "://" in source_dir else os.path.abspath(source_dir)
-    key = hashlib.sha1(f"{source}|{','.join(features)}|{__version__}".encode()).hexdigest()[:16]
+    """The default store of a source: another one as soon as the source's tables hold other rows."""
+    t = export_tables(spark, source_dir)
+    content = [
+        df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        for df in (t.delivery_export, t.weather_rain, t.weather_temp)
+    ]
+    key = hashlib.sha1(f"{content}|{','.join(features)}|{__version__}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/model-store-{key}"
 
 
+def published_run(spark: SparkSession, store: str) -> str | None:
+    """Folder of the run that a store published last; runs that stopped half-way were never published."""
+    if not path_exists(spark, f"{store}/published"):
+        return None
+    runs = spark.read.schema("run string, at timestamp").parquet(f"{store}/published")
+    latest = runs.orderBy(F.desc("at")).first()
+    return f"{store}/{latest['run']}" if latest else None
+
+
+def train_and_publish(spark: SparkSession, source_dir: str, store: str) -> str:
+    """Train into a new folder of the store, then publish it; returns the folder."""
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    train_from_source(spark, source_dir, f"{store}/{run}")
+    spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("at")).write.mode("append").parquet(f"{store}/published")
+    return f"{store}/{run}"
+
+
 def model_training_run(spark: SparkSession, processed: DataFrame, dictionary: DataFrame, store: str,
                        features: list[str] = FEATURES) -> DataFrame:
     """Prepare, split, fit the four models, rank them, save the best with its artifacts."""
@@ -209,7 +231,6 @@ def model_training_run(spark: SparkSession, processed: DataFrame, dictionary: Da
     sink_parquet(imp, f"{store}/feature_importances.parquet")
     spark.createDataFrame([(data.dropped,)], "rows_dropped_for_missing_features bigint") \
         .coalesce(1).write.mode("overwrite").parquet(f"{store}/frame_report.parquet")
-    spark.createDataFrame([("complete",)], "value string").coalesce(1).write.mode("overwrite").text(f"{store}/_COMPLETE")
     return spark.read.parquet(f"{store}/leaderboard.parquet").orderBy(F.col("MAE").asc_nulls_last(), "Model")
 
 
@@ -231,21 +252,23 @@ def export_to_processed_job_paths(spark: SparkSession, source_dir: str, out: str
     )
 
 
-def model_training_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the whole training job into the source's model store and return the leaderboard."""
-    return train_from_source(spark, source_dir, model_store_path(spark, source_dir))
+def _leaderboard(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.parquet(f"{run}/leaderboard.parquet").orderBy(F.col("MAE").asc_nulls_last(), "Model")
+
+
+def model_training_run_job(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Run the whole training job, publish it in a model store and return the leaderboard."""
+    return _leaderboard(spark, train_and_publish(spark, source_dir, store or model_store_path(spark, source_dir)))
 
 
 def ensure_model_store(spark: SparkSession, source_dir: str) -> str:
+    """The published run for the source's present tables, trained now if there is none."""
     store = model_store_path(spark, source_dir)
-    if not path_exists(spark, f"{store}/_COMPLETE"):
-        train_from_source(spark, source_dir, store)
-    return store
+    return published_run(spark, store) or train_and_publish(spark, source_dir, store)
 
 
 def model_leaderboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = ensure_model_store(spark, source_dir)
-    return spark.read.parquet(f"{store}/leaderboard.parquet").orderBy(F.col("MAE").asc_nulls_last(), "Model")
+    return _leaderboard(spark, ensure_model_store(spark, source_dir))
 
 
 def save_best_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,10 +304,13 @@ def score_deliveries(spark: SparkSession, source_dir: str, store: str) -> DataFr
     return model.predict(clip_to_bounds(processed, bounds)).select(ID_COLUMN, "prediction")
 
 
-def score_new_deliveries_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = ensure_model_store(spark, source_dir)
+def score_new_deliveries_job(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Score a batch with the model that ``store`` published last; without a store, with the batch's own model."""
+    run = published_run(spark, store) if store else ensure_model_store(spark, source_dir)
+    if run is None:
+        raise FileNotFoundError(f"no published model in {store}")
     out = work_dir(spark, "scored")
-    sink_parquet(score_deliveries(spark, source_dir, store), f"{out}/scored.parquet")
+    sink_parquet(score_deliveries(spark, source_dir, run), f"{out}/scored.parquet")
     return spark.read.parquet(f"{out}/scored.parquet")
 
 

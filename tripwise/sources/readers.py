@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,22 +27,20 @@ def scan_parquet(spark: SparkSession, path: str, cache: bool = False) -> DataFra
     return df.persist() if cache else df
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path as Hadoop sees it and its file system: without a scheme, the cluster's default one."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(re.sub(r"^file:(//)?", "", path))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when the path is a single file rather than a folder."""
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isfile(re.sub(r"^file:(//)?", "", path))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 

@@ -10,7 +10,6 @@ from tripwise.operators.cleaning import EXPORT_SCHEMA, clean_deliveries
 from tripwise.operators.features import order_time_features
 from tripwise.operators.weekly import WEEKLY_COLUMNS, city_info, completed_dispatches, trip_details, _weekly_select
 from tripwise.functions.columns import monday_of
-from tripwise.functions.joins import broadcast_if_small
 from tripwise.session import work_dir
 from tripwise.sources.readers import is_file
 from tripwise.sources.tables import read_table
@@ -48,7 +47,7 @@ def weekly_rows_stream(plans_stream: DataFrame, trip_records: DataFrame, dim_cit
     """Stream-static joins of dispatch messages to trips and cities, labelled by offer Monday."""
     jobs = completed_dispatches(plans_stream)
     trips = trip_details(trip_records).filter(F.col("restaurant_offered_timestamp_utc").isNotNull())
-    cities = broadcast_if_small(city_info(dim_city, city_strategy, country))
+    cities = city_info(dim_city, city_strategy, country)
     joined = (
         jobs.join(trips, jobs["jobuuid"] == trips["delivery_trip_uuid"], "inner")
         .join(cities, F.col("cityid") == F.col("city_id"), "inner")
@@ -66,7 +65,7 @@ def streaming_weekly_metrics(spark: SparkSession, plans_path: str, trip_records:
         rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
         .partitionBy("week_start_date").outputMode("append")
     )
-    return spark.read.parquet(sink).select(*WEEKLY_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(sink).select(*WEEKLY_COLUMNS)
 
 
 def streaming_weekly_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,11 +86,12 @@ def streaming_clean_deliveries(spark: SparkSession, export_path: str, sink: str,
                                max_files: int | None = None) -> DataFrame:
     """Clean export files as they arrive and append the typed rows; cleaning is row-local, so stateless."""
     stream = _file_stream(spark, export_path, EXPORT_SCHEMA, max_files)
+    rows = clean_deliveries(stream)
     _run_available(
-        clean_deliveries(stream).writeStream.format("parquet").option("path", sink)
+        rows.writeStream.format("parquet").option("path", sink)
         .option("checkpointLocation", checkpoint).outputMode("append")
     )
-    return spark.read.parquet(sink)
+    return spark.read.schema(rows.schema).parquet(sink)
 
 
 def streaming_clean_deliveries_job(spark: SparkSession, source_dir: str) -> DataFrame:
