@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tripwise.llm.hashing import RangeHash, byte_values, lower, text_slices, words
+from tripwise.session import stored
 
 #: Labelled documents that the classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -85,29 +86,46 @@ def non_negative_pu(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray,
     return weights, float(bias)
 
 
+def _telling_features(found: DataFrame, n: int, n_toxic: int) -> np.ndarray:
+    """The features that most clearly favour the ``n_toxic`` toxic ones of ``n`` texts, sorted."""
+    share = F.col("texts") / n
+    evidence = (F.col("toxic_texts") / n_toxic - share) / F.sqrt(share * (1 - share) * (1 / n_toxic - 1 / n) + 1e-12)
+    counts = found.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("texts"), F.count_if(F.col("toxic") == 1).alias("toxic_texts"))
+    clear = counts.withColumn("evidence", evidence).filter((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("toxic_texts") >= 3))
+    return np.sort(np.array([row.feature for row in clear.orderBy(F.desc("evidence"), "feature").limit(MOST_FEATURES).select("feature").collect()], dtype=np.int64))
+
+
+def _places(kept: np.ndarray):
+    """Reduces each text's features to the kept ones, as places in their list."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("features")
+            text, feature = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths())), np.asarray(lists.flatten())
+            known = np.isin(feature, kept)
+            bounds = np.append(0, np.cumsum(np.bincount(text[known], minlength=len(lists)))).astype(np.int32)
+            places = pa.array(np.searchsorted(kept, feature[known]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(bounds), places)], names=["toxic", "features"])
+
+    return scan
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> ToxicityModel | None:
     """Fit on the labelled documents; of more than ``most_rows``, on those with the smallest hashes.
 
     None without a confirmed toxic document, or if all are.
     """
     examples = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id").select("toxic", "text")
-    found = texts.mapInArrow(_distinct_features, "toxic int, features array<int>").toArrow().combine_chunks()
-    positive = np.asarray(found.column("toxic").fill_null(0)) == 1
-    if not positive.any() or positive.all():
+    texts = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id").select(F.coalesce("toxic", F.lit(0)).cast("int").alias("toxic"), "text")
+    found = stored(texts.mapInArrow(_distinct_features, "toxic int, features array<int>"), "text-features")
+    n, n_toxic = found.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    if n_toxic in (0, n):
         return None
-    lists = found.column("features").combine_chunks()
-    rows, features = np.repeat(np.arange(len(positive)), np.asarray(lists.value_lengths())), np.asarray(lists.flatten())
-    everywhere = np.bincount(features, minlength=1 << FEATURE_BITS)
-    among_toxic = np.bincount(features[positive[rows]], minlength=1 << FEATURE_BITS)
-    share, n, n_toxic = everywhere / len(positive), len(positive), positive.sum()
-    evidence = (among_toxic / n_toxic - share) / np.sqrt(share * (1 - share) * (1 / n_toxic - 1 / n) + 1e-12)
-    clear = np.flatnonzero((evidence >= LEAST_EVIDENCE) & (among_toxic >= 3))
-    kept = np.sort(clear[np.argsort(-evidence[clear], kind="stable")][:MOST_FEATURES])
-    place = np.full(1 << FEATURE_BITS, -1)
-    place[kept] = np.arange(len(kept))
-    used = place[features] >= 0
-    weights, bias = non_negative_pu(rows[used], place[features[used]], positive.astype(float), len(kept), n_toxic / n)
+    kept = _telling_features(found, n, n_toxic)
+    held = found.mapInArrow(_places(kept), "toxic int, features array<int>").toArrow().combine_chunks()
+    positive, lists = np.asarray(held.column("toxic")) == 1, held.column("features").combine_chunks()
+    rows, columns = np.repeat(np.arange(n), np.asarray(lists.value_lengths())), np.asarray(lists.flatten())
+    weights, bias = non_negative_pu(rows, columns, positive.astype(float), len(kept), n_toxic / n)
     return ToxicityModel(kept, weights, bias)
 
 
