@@ -72,6 +72,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         last = min(max(last, first + 1), len(texts))
         yield batch.slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    del texts, data, offsets
+    pa.default_memory_pool().release_unused()  # a worker that waits for its next task holds no spare memory
 
 
 def byte_values(data: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from tripwise.llm.hashing import RangeHash, byte_values, ranges, words
 #: White space outside ASCII, and the control characters that some engines count as such.
 _RARE_SPACE = "[\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 #: Pieces remembered before the memory starts afresh.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 250_000
 #: Bytes that byte-level BPE shows as themselves; it numbers the others from 256 on.
 _SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _HIDDEN = [byte for byte in range(256) if byte not in _SHOWN]
