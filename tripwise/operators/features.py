@@ -227,14 +227,14 @@ def weather_join(df: DataFrame, rain: DataFrame, temp: DataFrame) -> DataFrame:
     return keyed.drop("__year_month")
 
 
+def measured_features(interim: DataFrame, rain: DataFrame, temp: DataFrame) -> DataFrame:
+    """All features but the category codes, which alone need a dictionary of the whole batch."""
+    df = distance_features(stage_durations(order_time_features(interim)))
+    return weather_join(speed_flags(df), rain, temp)
+
+
 def delivery_features(interim: DataFrame, rain: DataFrame, temp: DataFrame,
                       dictionary: DataFrame | None = None) -> DataFrame:
     """Interim columns followed by the 24 features in their fixed order."""
-    base_cols = list(interim.columns)
-    df = order_time_features(interim)
-    df = stage_durations(df)
-    df = distance_features(df)
-    df = category_codes(df, dictionary)
-    df = speed_flags(df)
-    df = weather_join(df, rain, temp)
-    return df.select(*base_cols, *PROCESSED_FEATURES)
+    df = measured_features(category_codes(interim, dictionary), rain, temp)
+    return df.select(*interim.columns, *PROCESSED_FEATURES)

@@ -91,17 +91,19 @@ def atd_trend_monthly(df: DataFrame) -> DataFrame:
     return atd_trend(df, "monthly").select("period", "mean_atd", F.col("orders").cast("bigint"))
 
 
-def atd_trend_by_category(df: DataFrame, category: str, grain: str = "weekly") -> DataFrame:
-    """Mean ATD per period and non-null value of one category column."""
+def atd_trend_by_category(df: DataFrame, category: str | list[str], grain: str = "weekly") -> DataFrame:
+    """Mean ATD per period and non-null value of one or several category columns, in one pass."""
     allowed = ("territory", "courier_flow", "geo_archetype", "merchant_surface")
-    if category not in allowed:
+    chosen = [category] if isinstance(category, str) else category
+    if not set(chosen) <= set(allowed):
         raise ValueError(f"category must be one of {allowed}")
-    period = period_start(F.col(REQUEST), grain)
+    values = F.array(*[F.struct(F.lit(c).alias("category_name"), F.col(c).alias("category_value")) for c in chosen])
     return (
-        df.filter(F.col(category).isNotNull() & F.col(REQUEST).isNotNull())
-        .groupBy(F.col(category).alias("category_value"), period.alias("period"))
+        df.filter(F.col(REQUEST).isNotNull())
+        .select(F.inline(values), period_start(F.col(REQUEST), grain).alias("period"), "ATD")
+        .filter(F.col("category_value").isNotNull())
+        .groupBy("category_name", "category_value", "period")
         .agg(F.avg("ATD").alias("mean_atd"))
-        .select(F.lit(category).alias("category_name"), "category_value", "period", "mean_atd")
     )
 
 
@@ -246,28 +248,33 @@ def atd_by_weekend(df: DataFrame) -> DataFrame:
     return _mean_by(df, "order_weekend").select(F.col("order_weekend").cast("int"), "mean_atd")
 
 
-def volume_by_period(df: DataFrame, grain: str) -> DataFrame:
-    """Orders and distinct non-null couriers per period."""
-    period = period_start(F.col(REQUEST), grain)
+def _with_periods(df: DataFrame, grain: str | list[str]) -> DataFrame:
+    """Each row with a request time once per grain, with that ``grain`` and its ``period``."""
+    grains = [grain] if isinstance(grain, str) else grain
+    periods = [F.struct(F.lit(g).alias("grain"), period_start(F.col(REQUEST), g).alias("period")) for g in grains]
+    return df.filter(F.col(REQUEST).isNotNull()).select("*", F.inline(F.array(*periods)))
+
+
+def volume_by_period(df: DataFrame, grain: str | list[str]) -> DataFrame:
+    """Orders and distinct non-null couriers per period of one or several grains, in one pass."""
     return (
-        df.filter(F.col(REQUEST).isNotNull())
-        .groupBy(period.alias("period"))
+        _with_periods(df, grain)
+        .groupBy("grain", "period")
         .agg(F.count(F.lit(1)).alias("number_of_orders"), F.count_distinct("driver_uuid").alias("number_of_couriers"))
-        .select(F.lit(grain).alias("grain"), "period", F.col("number_of_orders").cast("bigint"),
+        .select("grain", "period", F.col("number_of_orders").cast("bigint"),
                 F.col("number_of_couriers").cast("bigint"))
     )
 
 
-def late_order_counts(df: DataFrame, grain: str, late=None) -> DataFrame:
+def late_order_counts(df: DataFrame, grain: str | list[str], late=None) -> DataFrame:
     """Late and on-time orders per period; late defaults to the long-delivery flag."""
     late = (F.col("long_delivery_flag") == 1) if late is None else late
-    period = period_start(F.col(REQUEST), grain)
     return (
-        df.filter(F.col(REQUEST).isNotNull())
-        .groupBy(period.alias("period"))
+        _with_periods(df, grain)
+        .groupBy("grain", "period")
         .agg(F.count_if(late).alias("late"), F.count(F.lit(1)).alias("orders"))
         .select(
-            F.lit(grain).alias("grain"), "period",
+            "grain", "period",
             F.col("late").cast("bigint").alias("number_of_late_orders"),
             (F.col("orders") - F.col("late")).cast("bigint").alias("number_of_on_time_orders"),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripwise.functions.columns import monday_of, year_month
 from tripwise.functions.quantiles import SKETCH_ACCURACY
 from tripwise.operators import reports
-from tripwise.plans.export_jobs import processed_deliveries
+from tripwise.plans.export_jobs import measured_deliveries
 from tripwise.session import work_dir
 from tripwise.sources.sinks import sink_parquet
 
@@ -21,105 +21,95 @@ CATEGORIES = ["territory", "courier_flow", "geo_archetype", "merchant_surface"]
 GRAINS = ["daily", "weekly", "monthly"]
 
 
-def report_rows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """Processed deliveries within the dashboard's date range (default: first to last request date)."""
-    return reports.date_range_filter(processed_deliveries(spark, source_dir), start, end)
+def report_rows(spark: SparkSession, source_dir: str, start=None, end=None, processed: str | None = None) -> DataFrame:
+    """Deliveries within a date range (default: first to last request date).
+
+    They come from the written processed table if its path is given, else
+    from the raw export.  The report jobs pass these choices on.
+    """
+    rows = measured_deliveries(spark, source_dir) if processed is None else spark.read.parquet(processed)
+    return reports.date_range_filter(rows, start, end)
 
 
 def date_bounds_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.date_bounds(processed_deliveries(spark, source_dir))
+    return reports.date_bounds(measured_deliveries(spark, source_dir))
 
 
-def date_range_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return report_rows(spark, source_dir).select("delivery_trip_uuid", "eater_request_timestamp_local", "ATD")
+def date_range_filter_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return report_rows(spark, source_dir, **selection).select("delivery_trip_uuid", "eater_request_timestamp_local", "ATD")
 
 
-def kpi_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpi_summary(report_rows(spark, source_dir))
+def kpi_summary_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.kpi_summary(report_rows(spark, source_dir, **selection))
 
 
-def atd_trend_weekly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_trend_weekly(report_rows(spark, source_dir))
+def atd_trend_weekly_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_trend_weekly(report_rows(spark, source_dir, **selection))
 
 
-def atd_trend_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_trend_daily(report_rows(spark, source_dir))
+def atd_trend_daily_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_trend_daily(report_rows(spark, source_dir, **selection))
 
 
-def atd_trend_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_trend_monthly(report_rows(spark, source_dir))
+def atd_trend_monthly_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_trend_monthly(report_rows(spark, source_dir, **selection))
 
 
-def atd_trend_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every category at the weekly grain, stacked (one call per category on the dashboard)."""
-    rows = report_rows(spark, source_dir)
-    out = None
-    for c in CATEGORIES:
-        part = reports.atd_trend_by_category(rows, c, "weekly")
-        out = part if out is None else out.unionByName(part)
-    return out
+def atd_trend_by_category_job(spark: SparkSession, source_dir: str, category: str | None = None, grain: str = "weekly", **selection) -> DataFrame:
+    """Mean ATD per period and value of the chosen category, by default of all four."""
+    return reports.atd_trend_by_category(report_rows(spark, source_dir, **selection), category or CATEGORIES, grain)
 
 
-def atd_range_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_range_filter(report_rows(spark, source_dir)).select("delivery_trip_uuid", "ATD", "lo", "hi")
+def atd_range_filter_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_range_filter(report_rows(spark, source_dir, **selection)).select("delivery_trip_uuid", "ATD", "lo", "hi")
 
 
-def atd_histogram_job(spark: SparkSession, source_dir: str, bins: int = 50) -> DataFrame:
-    rows = report_rows(spark, source_dir)
+def atd_histogram_job(spark: SparkSession, source_dir: str, bins: int = 50, **selection) -> DataFrame:
+    rows = report_rows(spark, source_dir, **selection)
     lo, hi = reports.atd_range_bounds(rows)
     if lo is None:
         return spark.createDataFrame([], "bin int, bin_low double, bin_high double, rows bigint")
     return reports.atd_histogram(reports.atd_range_filter(rows, lo, hi), lo, hi, bins)
 
 
-def scatter_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.scatter_sample(report_rows(spark, source_dir))
+def scatter_sample_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.scatter_sample(report_rows(spark, source_dir, **selection))
 
 
-def atd_trendline_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_trendline(report_rows(spark, source_dir))
+def atd_trendline_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_trendline(report_rows(spark, source_dir, **selection))
 
 
-def atd_by_hour_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_by_hour(report_rows(spark, source_dir))
+def atd_by_hour_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_by_hour(report_rows(spark, source_dir, **selection))
 
 
-def atd_by_weekday_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_by_weekday(report_rows(spark, source_dir))
+def atd_by_weekday_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_by_weekday(report_rows(spark, source_dir, **selection))
 
 
-def atd_by_time_of_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_by_time_of_day(report_rows(spark, source_dir))
+def atd_by_time_of_day_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_by_time_of_day(report_rows(spark, source_dir, **selection))
 
 
-def atd_by_peak_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_by_peak(report_rows(spark, source_dir))
+def atd_by_peak_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_by_peak(report_rows(spark, source_dir, **selection))
 
 
-def atd_by_weekend_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_by_weekend(report_rows(spark, source_dir))
+def atd_by_weekend_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_by_weekend(report_rows(spark, source_dir, **selection))
 
 
-def volume_by_period_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = report_rows(spark, source_dir)
-    out = None
-    for g in GRAINS:
-        part = reports.volume_by_period(rows, g)
-        out = part if out is None else out.unionByName(part)
-    return out
+def volume_by_period_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.volume_by_period(report_rows(spark, source_dir, **selection), GRAINS)
 
 
-def late_order_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = report_rows(spark, source_dir)
-    out = None
-    for g in GRAINS:
-        part = reports.late_order_counts(rows, g)
-        out = part if out is None else out.unionByName(part)
-    return out
+def late_order_counts_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.late_order_counts(report_rows(spark, source_dir, **selection), GRAINS)
 
 
 def standardize_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.standardize(processed_deliveries(spark, source_dir),
+    return reports.standardize(measured_deliveries(spark, source_dir),
                                ["pickup_distance", "dropoff_distance", "total_distance_km", "ATD"])
 
 
@@ -137,7 +127,7 @@ def atd_vs_weather(processed: DataFrame) -> DataFrame:
 
 
 def atd_vs_weather_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return atd_vs_weather(processed_deliveries(spark, source_dir))
+    return atd_vs_weather(measured_deliveries(spark, source_dir))
 
 
 def approx_atd_quantiles(rows: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
@@ -153,8 +143,8 @@ def approx_atd_quantiles(rows: DataFrame, accuracy: int = SKETCH_ACCURACY) -> Da
     )
 
 
-def approx_atd_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_atd_quantiles(report_rows(spark, source_dir))
+def approx_atd_quantiles_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return approx_atd_quantiles(report_rows(spark, source_dir, **selection))
 
 
 def approx_courier_counts(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -167,8 +157,8 @@ def approx_courier_counts(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_courier_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_courier_counts(report_rows(spark, source_dir))
+def approx_courier_counts_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return approx_courier_counts(report_rows(spark, source_dir, **selection))
 
 
 def courier_activity(rows: DataFrame) -> DataFrame:
@@ -185,15 +175,8 @@ def courier_activity(rows: DataFrame) -> DataFrame:
     )
 
 
-def courier_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return courier_activity(report_rows(spark, source_dir))
-
-
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def courier_activity_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return courier_activity(report_rows(spark, source_dir, **selection))
 
 
 def dashboard_refresh(processed: DataFrame, out_dir: str, start=None, end=None) -> dict[str, str]:
@@ -213,8 +196,8 @@ def dashboard_refresh(processed: DataFrame, out_dir: str, start=None, end=None)
         "atd_trendline": reports.atd_trendline(rows),
         "atd_by_weekday_hour": reports.atd_by_weekday_hour(rows),
         "atd_service_levels": reports.atd_service_levels(rows),
-        "volume_by_period": _stack([reports.volume_by_period(rows, g) for g in GRAINS]),
-        "late_order_counts": _stack([reports.late_order_counts(rows, g) for g in GRAINS]),
+        "volume_by_period": reports.volume_by_period(rows, GRAINS),
+        "late_order_counts": reports.late_order_counts(rows, GRAINS),
     }
     for c in CATEGORIES:
         tables[f"atd_trend_by_{c}"] = reports.atd_trend_by_category(rows, c, "weekly")
@@ -232,16 +215,16 @@ def dashboard_refresh(processed: DataFrame, out_dir: str, start=None, end=None)
 def dashboard_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh every dashboard table; returns one row per table with its row count and path."""
     out = work_dir(spark, "dashboard")
-    paths = dashboard_refresh(processed_deliveries(spark, source_dir), out)
+    paths = dashboard_refresh(measured_deliveries(spark, source_dir), out)
     return spark.createDataFrame(
         [(name, spark.read.parquet(p).count(), p) for name, p in paths.items()],
         "report string, rows bigint, path string",
     )
 
 
-def atd_by_weekday_hour_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_by_weekday_hour(report_rows(spark, source_dir))
+def atd_by_weekday_hour_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_by_weekday_hour(report_rows(spark, source_dir, **selection))
 
 
-def atd_service_levels_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.atd_service_levels(report_rows(spark, source_dir))
+def atd_service_levels_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    return reports.atd_service_levels(report_rows(spark, source_dir, **selection))

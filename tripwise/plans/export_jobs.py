@@ -33,6 +33,12 @@ def processed_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.delivery_features(interim, t.weather_rain, t.weather_temp)
 
 
+def measured_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The processed table without category codes: all that reports read, and no dictionary to fit."""
+    t = export_tables(spark, source_dir)
+    return features.measured_features(cleaning.clean_deliveries(t.delivery_export), t.weather_rain, t.weather_temp)
+
+
 def typed_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The export after cleaning steps 2 to 4, no rows dropped (for profiling)."""
     return cleaning.type_export(read_table(spark, source_dir, "delivery_export"))
