@@ -161,6 +161,19 @@ def test_streaming_daily_atd_matches_sql(spark, sf001):
                      dashboard_sql.STREAMING_DAILY_ATD_SQL)
 
 
+def test_replayed_batch_of_daily_totals_counts_once(spark, tmp_path):
+    table = str(tmp_path / "courier-days")
+    # deliveries made up for this test; one has neither courier nor territory nor time
+    rows = lambda *found: spark.createDataFrame(found, "territory string, driver_uuid string, t string, ATD double").select(
+        "territory", "driver_uuid", F.col("t").cast("timestamp_ntz").alias("eater_request_timestamp_local"), "ATD")
+    streaming_jobs.add_daily_totals(rows(("A", "x", "2025-03-03 10:00:00", 10.0), ("A", "x", "2025-03-04 10:00:00", 30.0), (None, None, None, None)), 0, table)
+    for _ in range(2):
+        streaming_jobs.add_daily_totals(rows(("A", "x", "2025-03-03 11:00:00", 20.0), ("A", "y", "2025-03-03 12:00:00", None), (None, None, None, 5.0)), 1, table)
+    got = streaming_jobs.daily_atd(spark.read.schema(streaming_jobs.COURIER_DAY_DDL).parquet(table)).collect()
+    assert {(r.territory, str(r.period), r.orders, r.couriers, r.mean_atd) for r in got} == {
+        ("A", "2025-03-03", 3, 2, 15.0), ("A", "2025-03-04", 1, 1, 30.0), (None, "None", 2, 0, 5.0)}
+
+
 def _split_export(spark, source: str, folder: str, parts: int) -> None:
     """Write the export as several Parquet files, as if they arrived one by one."""
     df = spark.read.parquet(os.path.join(source, "delivery_export.parquet"))

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULT_COUNTRY
 from tripwise.operators.cleaning import EXPORT_SCHEMA, clean_deliveries
-from tripwise.operators.features import order_time_features
 from tripwise.operators.weekly import WEEKLY_COLUMNS, city_info, completed_dispatches, trip_details, _weekly_select
 from tripwise.functions.columns import monday_of
 from tripwise.session import work_dir
-from tripwise.sources.readers import is_file
+from tripwise.sources.readers import is_file, path_exists
 from tripwise.sources.tables import read_table
 
 
@@ -102,59 +101,57 @@ def streaming_clean_deliveries_job(spark: SparkSession, source_dir: str) -> Data
 
 # --- running daily ATD per territory ----------------------------------------------------
 
-DAILY_KEYS = ["territory", "period"]
+COURIER_DAY = ["territory", "period", "driver_uuid"]
+COURIER_DAY_DDL = "territory string, driver_uuid string, orders long, atd_sum double, atd_n long, batch_id long, period date"
 
 
-def daily_atd_updates(export_stream: DataFrame) -> DataFrame:
-    """Running aggregates per (territory, request date); late rows update their own day.
-
-    The couriers of a key are kept as a set in the aggregation state, so
-    distinct counts stay exact across micro-batches.
-    """
-    rows = order_time_features(clean_deliveries(export_stream))
-    return rows.groupBy(
-        F.col("territory"), F.to_date(F.col("eater_request_timestamp_local")).alias("period")
-    ).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.collect_set("driver_uuid").alias("couriers_set"),
-        F.sum("ATD").alias("atd_sum"),
-        F.count("ATD").alias("atd_n"),
-    )
+def newest_days(totals: DataFrame) -> DataFrame:
+    """Of each day, the rows that the latest batch wrote."""
+    newest = totals.groupBy(F.col("period").alias("day")).agg(F.max("batch_id").alias("newest"))
+    return totals.join(newest, F.col("period").eqNullSafe(F.col("day")) & (F.col("batch_id") == F.col("newest")), "left_semi")
 
 
-def latest_by_key(update_log: DataFrame) -> DataFrame:
-    """The result table: for each key, the row of its latest batch."""
-    w = Window.partitionBy(*DAILY_KEYS).orderBy(F.desc("batch_id"))
-    return (
-        update_log.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1)
-        .select(
-            "territory", "period",
-            F.col("orders").cast("bigint"),
-            F.size("couriers_set").cast("bigint").alias("couriers"),
-            F.try_divide(F.col("atd_sum"), F.col("atd_n").cast("double")).alias("mean_atd"),
-        )
-    )
-
+def add_daily_totals(deliveries: DataFrame, batch_id: int, table: str) -> None:
+    """Add a batch of cleaned deliveries to the totals per territory, day and courier.
 
-def streaming_daily_atd(spark: SparkSession, export_path: str, log_path: str, checkpoint: str,
+    Each day that occurs in the batch is written anew below the batch's own
+    folder, from the totals of earlier batches; all other days stay as they
+    are.  A replayed batch replaces its folder, so nothing counts twice.
+    """
+    spark = deliveries.sparkSession
+    new = deliveries.groupBy("territory", F.to_date("eater_request_timestamp_local").alias("period"), "driver_uuid").agg(
+        F.count("*").alias("orders"), F.sum("ATD").alias("atd_sum"), F.count("ATD").alias("atd_n")).persist()
+    try:
+        merged = new
+        if path_exists(spark, table):
+            days = new.select(F.col("period").alias("touched")).distinct()
+            earlier = newest_days(spark.read.schema(COURIER_DAY_DDL).parquet(table).filter(F.col("batch_id") < batch_id))
+            earlier = earlier.join(days, F.col("period").eqNullSafe(F.col("touched")), "left_semi").select(*new.columns)
+            merged = new.union(earlier).groupBy(*COURIER_DAY).agg(*[F.sum(c).alias(c) for c in ("orders", "atd_sum", "atd_n")])
+        merged.write.mode("overwrite").partitionBy("period").parquet(f"{table}/batch_id={batch_id}")
+    finally:
+        new.unpersist()
+
+
+def daily_atd(totals: DataFrame) -> DataFrame:
+    """Orders, distinct couriers and mean ATD per territory and request date."""
+    return newest_days(totals).groupBy("territory", "period").agg(
+        F.sum("orders").alias("orders"), F.count("driver_uuid").alias("couriers"),
+        F.try_divide(F.sum("atd_sum"), F.sum("atd_n").cast("double")).alias("mean_atd"))
+
+
+def streaming_daily_atd(spark: SparkSession, export_path: str, table: str, checkpoint: str,
                         max_files: int | None = None) -> DataFrame:
-    """Stream the export, keep running daily aggregates, and upsert them into a keyed result log."""
-    stream = _file_stream(spark, export_path, EXPORT_SCHEMA, max_files)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{log_path}/batch_id={batch_id}"
-        )
-
-    _run_available(
-        daily_atd_updates(stream).writeStream.outputMode("update").foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    return latest_by_key(spark.read.parquet(log_path))
+    """Stream the export into a table of courier days; late rows update their own day."""
+    rows = clean_deliveries(_file_stream(spark, export_path, EXPORT_SCHEMA, max_files))
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: add_daily_totals(batch, batch_id, table))
+    _run_available(writer.option("checkpointLocation", checkpoint))
+    if not path_exists(spark, table):
+        return daily_atd(spark.createDataFrame([], COURIER_DAY_DDL))
+    return daily_atd(spark.read.schema(COURIER_DAY_DDL).parquet(table))
 
 
 def streaming_daily_atd_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out = work_dir(spark, "daily-stream")
     return streaming_daily_atd(spark, f"{source_dir.rstrip('/')}/delivery_export.parquet",
-                               f"{out}/updates", f"{out}/checkpoint")
+                               f"{out}/courier-days", f"{out}/checkpoint")
