@@ -57,23 +57,23 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def _cutter(length: int, with_tokens: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, tokens = (batch.column(c).to_numpy() for c in ("first_token", "doc_tokens"))
-            pieces = (first + tokens - 1) // length - first // length + 1
-            row = np.repeat(np.arange(len(first)), pieces)
-            sequence = ranges(first // length, pieces)
-            begin = np.maximum(first[row], sequence * length)
-            size = np.minimum((first + tokens)[row], (sequence + 1) * length) - begin
-            start = begin - first[row]
-            ids = batch.column("ids")
-            buffers = [memoryview(x.as_buffer()) for x in ids]
-            width = [len(x) // n for x, n in zip(buffers, tokens.tolist())]
-            found = []
-            for k, a, n in zip(row.tolist(), start.tolist(), size.tolist()):
-                piece = buffers[k][a * width[k] : (a + n) * width[k]]
-                found.append(np.frombuffer(piece, dtype="<u2" if width[k] == 2 else "<u4").astype("<u4").tobytes())
-            columns = {"doc_id": batch.column("doc_id").take(pa.array(row)), "start": start, "length": size, "doc_tokens": tokens[row], "sequence_id": sequence, "offset": begin - sequence * length}
-            columns["tokens" if with_tokens else "ids_crc32"] = pa.array(found, pa.binary()) if with_tokens else pa.array([zlib.crc32(x) for x in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], names=list(columns))
+            for rows, data, offsets in text_slices(batch, "ids"):
+                first, tokens = (rows.column(c).to_numpy() for c in ("first_token", "doc_tokens"))
+                pieces = (first + tokens - 1) // length - first // length + 1
+                row = np.repeat(np.arange(len(first)), pieces)
+                sequence = ranges(first // length, pieces)
+                begin = np.maximum(first[row], sequence * length)
+                size = np.minimum((first + tokens)[row], (sequence + 1) * length) - begin
+                # the slice's ids lie end to end, and so do its pieces
+                ids = data.view("<u2" if len(data) == 2 * tokens.sum() else "<u4").astype("<u4")
+                bounds = np.append(0, np.cumsum(size * 4)).astype(np.int32)
+                columns = {"doc_id": rows.column("doc_id").take(pa.array(row)), "start": begin - first[row], "length": size, "doc_tokens": tokens[row], "sequence_id": sequence, "offset": begin - sequence * length}
+                if with_tokens:
+                    columns["tokens"] = pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+                else:
+                    content = memoryview(ids).cast("B")
+                    columns["ids_crc32"] = pa.array([zlib.crc32(content[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.int64())
+                yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], names=list(columns))
 
     return cut
 

@@ -44,8 +44,9 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._places: dict[int, int] = {}
-        self._ids, self._ends, self._used = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 12, dtype=np.int64), 0
+        """Begin with no piece: sorted hashes, each with where its ids begin in ``_ids`` and how many they are."""
+        self._hashes, self._ids = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)
+        self._begins, self._sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -63,18 +64,15 @@ class PieceEncoder:
             found[k] = ids
         return found
 
-    def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, places: np.ndarray, pieces: list[bytes]) -> None:
+        """Remember new pieces; ``places`` say where their sorted hashes belong among the known ones."""
         encoded = self._encode_pieces(pieces)
         sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        new, known = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=int(sizes.sum())), len(self._places)
-        while self._used + len(new) > len(self._ids):
-            self._ids = np.append(self._ids, np.zeros_like(self._ids))
-        while known + len(pieces) + 1 > len(self._ends):
-            self._ends = np.append(self._ends, np.zeros_like(self._ends))
-        self._ids[self._used : self._used + len(new)] = new
-        self._ends[known + 1 : known + 1 + len(pieces)] = self._used + np.cumsum(sizes)
-        self._used += len(new)
-        self._places.update(zip(hashes, range(known, known + len(pieces))))
+        new = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=int(sizes.sum()))
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._begins = np.insert(self._begins, places, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, places, sizes)
+        self._ids = np.append(self._ids, new)
 
     def encode(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice end to end, and each text's first position among them."""
@@ -90,16 +88,16 @@ class PieceEncoder:
         begin, end = cuts[:-1], cuts[1:]
         hashes = RangeHash(byte_values(data))(begin, end)
         distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._places) + len(distinct) > MOST_PIECES:
+        if len(self._hashes) + len(distinct) > MOST_PIECES:
             self._forget()
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self._places]
-        if new:
-            raw = data.tobytes()
-            self._learn([keys[k] for k in new], [raw[a:b] for a, b in zip(begin[sample[new]].tolist(), end[sample[new]].tolist())])
-        places = np.fromiter(map(self._places.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
-        sizes = self._ends[places + 1] - self._ends[places]
-        ids = self._ids[ranges(self._ends[places], sizes)]
+        places = np.searchsorted(self._hashes, distinct)
+        new = np.flatnonzero(np.searchsorted(self._hashes, distinct, side="right") == places)
+        if len(new):
+            pieces = [data[a:b].tobytes() for a, b in zip(begin[sample[new]].tolist(), end[sample[new]].tolist())]
+            self._learn(distinct[new], places[new], pieces)
+            places = np.searchsorted(self._hashes, distinct)
+        sizes = self._sizes[places][which]
+        ids = self._ids[ranges(self._begins[places][which], sizes)]
         bounds = np.append(0, np.cumsum(sizes))[np.searchsorted(begin, offsets)]
         return self._with_rare_space(texts, ids, bounds)
 
