@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.session import stored
@@ -54,3 +54,14 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
         return low if low == high else low + (high - low) * (position - math.floor(position))
 
     return {c: {"n": totals[c], "values": [quantile(c, q) for q in probs] if totals[c] else None} for c in columns}
+
+
+def holds_median(keys: list[str], value: Column, n: Column) -> Column:
+    """For rows that count distinct values: whether this one is a middle value of its group.
+
+    The mean of these one or two values is the group's exact median; null values have no place.
+    """
+    group = Window.partitionBy(*keys)
+    weight = F.when(value.isNotNull(), n).otherwise(0)
+    up_to, total = F.sum(weight).over(group.orderBy(value)), F.sum(weight).over(group)
+    return value.isNotNull() & (up_to * 2 >= total) & ((up_to - weight) * 2 <= total)
