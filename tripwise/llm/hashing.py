@@ -1,6 +1,6 @@
 """Vectorised hashing of words, word sequences and byte ranges inside Arrow batches.
 
-Texts arrive as Arrow batches and are handled in slices of about a megabyte,
+Texts arrive as Arrow batches and are handled in slices of about a quarter of a megabyte,
 so a task's memory depends on the slice and its longest text, not on the
 partition.  The hash of a range of tokens is a polynomial modulo 2**64 taken
 from prefix sums: any range of any length costs two lookups.
