@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-# Tokens that the original pandas reader treats as missing in text files.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "n/a", "<NA>", "None"]
+# Whole cells of text files that count as missing; case and spaces matter.
+NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "n/a", "nan", "null",
+]
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """CSV with a header; types inferred only when no schema is given; spaces kept."""
+    """CSV with a header; types inferred only when no schema is given; spaces kept.
+
+    Cells that hold one of ``NULL_TOKENS`` become null.  Inference sees such a
+    cell as text, so give a schema for number columns that may hold them.
+    """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
@@ -19,7 +27,17 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    rows = reader.csv(path)
+
+    def known(field: StructField) -> Column:
+        cell = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, StringType):
+            cell = F.when(~cell.isin(NULL_TOKENS), cell)
+        elif isinstance(field.dataType, (DoubleType, FloatType)):
+            cell = F.when(~F.isnan(cell), cell)
+        return cell.alias(field.name)
+
+    return rows.select(*map(known, rows.schema))
 
 
 def scan_parquet(spark: SparkSession, path: str, cache: bool = False) -> DataFrame:
