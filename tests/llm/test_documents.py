@@ -101,6 +101,16 @@ def test_crowded_nodes_branch(docs, monkeypatch):
     assert {tuple(r) for r in near.near_duplicates(docs, 2).collect()} == whole
 
 
+def test_pairs_among_unlinked_texts_of_one_template(spark, monkeypatch):
+    """Made-up texts share 88 of their 100 words, too few for a link; only planted pairs share two more."""
+    monkeypatch.setattr(near, "NODE_SETS", 200)
+    template = " ".join(f"t{k}" for k in range(88))
+    own = lambda i: " ".join(f"p{i // 2}.{k}" if i < 600 and k < 2 else f"w{i}.{k}" for k in range(12))
+    texts = spark.createDataFrame([(i, f"{template} {own(i)}") for i in range(5000)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near.near_duplicates(texts.repartition(8), 1).collect()}
+    assert found == {i: i - i % 2 if i < 600 else i for i in range(5000)}
+
+
 def test_exact_copies_over_two_loads(spark, docs, nothing):
     index = exact.new_index(spark)
     digests = {r[0]: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", r[1] or "").encode()).digest() for r in corpus()}

@@ -8,6 +8,11 @@ until its parts are small.  Independent trees repeat this until hardly a
 similar pair can have missed all of them: with 3 tokens at first and 20 trees,
 a pair at similarity 0.8 escapes with a chance below one in a million.
 
+Branching tells sets apart poorly if they share a template and are not quite
+similar.  So the sets of crowded nodes also meet by rare shingles, those that
+few of them hold: similar sets that share any share one among the rarest fifth
+of each.  Only sets that the other shingles alone can link go on to branch.
+
 Links are found in two batches of trees; the second only looks at nodes where
 different components still meet.  Equal sets are one node of the link graph
 from the start, so large groups of copies cost nothing.
@@ -36,6 +41,8 @@ FIRST_TREES = 4
 NODE_SETS = 1500
 #: Branches that a crowded node opens for each set.
 BRANCHES = 2
+#: Counters, a power of two, that tell rare shingles from frequent ones.
+COUNTERS = 1 << 20
 _COLUMNS_AT_ONCE = 4096
 _TOKEN_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, TREES * FIRST_TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -97,6 +104,49 @@ def _full_sets(size: int):
     return scan
 
 
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def _holders(sets: DataFrame) -> np.ndarray:
+    """For each bucket of shingles, how often the sets hold one: no shingle has more holders than that."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for packed in batch.column("shingles"):
+                np.add.at(held, _buckets(np.frombuffer(packed.as_buffer(), dtype=np.uint64)), 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], names=["bucket", "held"])
+
+    found = sets.select("shingles").mapInArrow(count, "bucket long, held long").groupBy("bucket").agg(F.sum("held").alias("held")).filter("held > 1").toArrow()
+    holders = np.ones(COUNTERS, dtype=np.uint32)
+    holders[found["bucket"].to_numpy()] = found["held"].to_numpy()
+    return holders
+
+
+def _profile(holders: np.ndarray, percent: int, most: int):
+    """Each set's rare shingles by which it can meet a similar one, and the largest set that the others can link it to.
+
+    Of two similar sets, sorted alike, the first common shingle lies so far in
+    front that the rest of either can still hold all that they must share.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, size, reach = [], [], []
+            for packed in batch.column("shingles"):
+                shingles = np.frombuffer(packed.as_buffer(), dtype=np.uint64)
+                held = holders[_buckets(shingles)]
+                front = np.lexsort((shingles, held))[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
+                rare.append(shingles[front[(held[front] > 1) & (held[front] <= most)]].view(np.int64))
+                size.append(len(shingles))
+                reach.append(int((held > most).sum()) * (100 + percent) // percent - len(shingles))
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(rare, pa.list_(pa.int64())), pa.array(size, pa.int64()), pa.array(reach, pa.int64())], names=["set_key", "rare", "n_shingles", "reach"])
+
+    return scan
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each of some sets, the first one that it reaches over links between them."""
     sizes = np.array([len(s) for s in sets])
@@ -148,6 +198,20 @@ def _meeting(members: DataFrame) -> DataFrame:
     return members.join(nodes.select("node", "size"), "node")
 
 
+def _within_reach(members: DataFrame) -> DataFrame:
+    """The members of crowded nodes that frequent shingles alone can link to another one."""
+    bounds = members.groupBy("node").agg(F.min("n_shingles").alias("least"), F.max("reach").alias("most"))
+    return members.join(bounds, "node").filter("least <= reach AND n_shingles <= most").drop("least", "most")
+
+
+def rare_nodes(profiles: DataFrame, known: DataFrame) -> DataFrame:
+    """``node`` and ``set_key`` where sets of different components meet by a rare shingle; of nodes with the same members, one."""
+    members = profiles.join(known, "set_key", "left").select(F.explode("rare").alias("node"), "set_key", F.coalesce("component", "set_key").alias("component"))
+    members = stored(members, "rare-shingles")
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor("set_key").alias("mark"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return members.join(nodes.groupBy("size", "mark").agg(F.min("node").alias("node")), "node").select("node", "set_key")
+
+
 def first_nodes(sketches: DataFrame) -> DataFrame:
     """Where the sets meet after the first tokens of each tree: ``tree``, ``node``, ``set_key``, ``component``, ``tokens`` and ``size``."""
     path = lambda tree: F.xxhash64(F.lit(tree), *(F.col("tokens")[tree * FIRST_TOKENS + k] for k in range(FIRST_TOKENS)))
@@ -155,13 +219,19 @@ def first_nodes(sketches: DataFrame) -> DataFrame:
     return stored(_meeting(paths), "tree-nodes")
 
 
-def small_nodes(found: DataFrame) -> DataFrame:
+def small_nodes(found: DataFrame, profiles: DataFrame) -> DataFrame:
     """The same sets in nodes of at most ``NODE_SETS``: crowded nodes branch until their parts are small.
 
+    Sets leave a crowded node if only rare shingles could link them there.
+    Each node draws its own further tokens, so that trees fail independently.
     If sets agree in all their tokens, they are dealt into parts that share
     the node's first set, to which such sets are certainly similar.
     """
     small, crowded, depth = found.filter(F.col("size") <= NODE_SETS), found.filter(F.col("size") > NODE_SETS), 0
+    if not crowded.isEmpty():
+        reaching = _within_reach(crowded.drop("size").join(profiles.drop("rare"), "set_key"))
+        found = stored(_meeting(reaching), "tree-nodes")
+        small, crowded = small.unionByName(found.filter(F.col("size") <= NODE_SETS).select(small.columns)), found.filter(F.col("size") > NODE_SETS)
     while not crowded.isEmpty():
         if depth == len(_TOKEN_SEEDS):
             first = crowded.groupBy("node").agg(F.min("set_key").alias("first"))
@@ -169,10 +239,10 @@ def small_nodes(found: DataFrame) -> DataFrame:
             part = F.when(F.col("set_key") == F.col("first"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_key"), F.col("parts"))))
             dealt = parts.withColumn("part", F.explode(part)).withColumn("node", F.xxhash64("node", "part"))
             return small.unionByName(dealt.select(small.columns))
-        choice = lambda branch: F.xxhash64("node", F.lit(branch), F.element_at("tokens", (F.pmod(F.xxhash64(F.lit(depth), F.lit(branch)), F.lit(len(_TOKEN_SEEDS))) + 1).cast("int")))
+        choice = lambda branch: F.xxhash64("node", F.lit(branch), F.element_at("tokens", (F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(len(_TOKEN_SEEDS))) + 1).cast("int")))
         deeper = crowded.drop("size").withColumn("node", F.explode(F.array(*map(choice, range(BRANCHES if depth < 8 else 1)))))
-        found = stored(_meeting(deeper), "tree-nodes")
-        small, crowded, depth = small.unionByName(found.filter(F.col("size") <= NODE_SETS)), found.filter(F.col("size") > NODE_SETS), depth + 1
+        found = stored(_meeting(_within_reach(deeper)), "tree-nodes")
+        small, crowded, depth = small.unionByName(found.filter(F.col("size") <= NODE_SETS).select(small.columns)), found.filter(F.col("size") > NODE_SETS), depth + 1
     return small
 
 
@@ -196,15 +266,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     wanted = distinct.join(nodes.select("set_key").distinct(), "set_key").select("set_key", F.col("first_id").alias("doc_id"))
     sets = stored(texts.join(wanted, "doc_id").mapInArrow(_full_sets(shingle_words), "set_key long, shingles binary"), "full-sets")
 
+    crowded = nodes.filter(F.col("size") > NODE_SETS).select("set_key").distinct()
+    profiles = None
+    if not crowded.isEmpty():
+        held = sets.join(crowded, "set_key").dropDuplicates(["set_key"])
+        profiles = stored(held.mapInArrow(_profile(_holders(held), similar_percent, NODE_SETS), "set_key long, rare array<long>, n_shingles long, reach long"), "set-profiles")
+
     def links(nodes: DataFrame) -> DataFrame:
         members = nodes.select("node", "set_key").join(sets, "set_key")
         together = members.groupBy("node").agg(F.collect_list(F.struct("set_key", "shingles")).alias("members"))
         return stored(together.mapInArrow(_compare(similar_percent), "a long, b long"), "set-links")
 
-    first = links(small_nodes(nodes.filter(F.col("tree") < FIRST_TREES)))
+    first = links(small_nodes(nodes.filter(F.col("tree") < FIRST_TREES), profiles))
     known = smallest_reachable(first).withColumnRenamed("node", "set_key")
     later = nodes.filter(F.col("tree") >= FIRST_TREES).drop("component", "size").join(known, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    second = links(small_nodes(stored(_meeting(later), "tree-nodes")))
+    meeting = small_nodes(stored(_meeting(later), "tree-nodes"), profiles).select("node", "set_key")
+    second = links(meeting if profiles is None else meeting.union(rare_nodes(profiles, known)))
     groups = smallest_reachable(known.select(F.col("set_key").alias("a"), F.col("component").alias("b")).union(second)).withColumnRenamed("node", "set_key")
 
     member = distinct.select("set_key", "first_id").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
