@@ -50,6 +50,18 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_long_vectors_are_found_at_wider_angles(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(64, 32))[draw.integers(0, 64, 16_000)] + 0.7 * draw.normal(size=(16_000, 32))
+    vectors *= (np.exp(draw.normal(size=16_000)) / np.linalg.norm(vectors, axis=1))[:, None]
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>").coalesce(1)
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_vectors(table, F.col("vec_id") % 200 == 0).collect()}
+    scores = vectors[::200] @ vectors.T
+    scores[np.arange(80), np.arange(0, 16_000, 200)] = -np.inf
+    best = {(200 * q, int(k)) for q, row in enumerate(scores) for k in np.argsort(-row)[:20]}
+    assert len(found & best) / len(best) > 0.95
+
+
 def test_footrule_sums():
     draw = np.random.default_rng(2)
     ranks = np.argsort(draw.random((4096, 256)), axis=1).astype(np.uint8).T.copy()

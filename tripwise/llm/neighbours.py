@@ -5,6 +5,9 @@ pivots.  Blocks of vectors store that as inverted files: one list per pivot
 with the pivot's rank for each vector.  A query walks the lists and adds up
 how far its own ranks lie from theirs (the footrule distance); the closest
 share of each block is then ranked by exact inner products.
+
+Vectors get one more component that makes all of them equally long, and
+queries get 0 there: the largest inner product is then the smallest angle.
 """
 
 from __future__ import annotations
@@ -44,14 +47,22 @@ def choose_pivots(vectors: DataFrame) -> np.ndarray:
     return np.array(list(distinct)[:PIVOTS], dtype=np.float64)
 
 
-def _blocks(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _filled_up(rows: np.ndarray, longest: float) -> np.ndarray:
+    """The component that brings each row to the length of the longest."""
+    return np.sqrt(np.maximum(longest**2 - (rows**2).sum(axis=1), 0))
+
+
+def _blocks(vectors: DataFrame, pivots: np.ndarray, longest: float, queries: bool = False) -> DataFrame:
     """Vectors in blocks, with one list of ranks per pivot."""
-    unit = (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).T
+    unit, last = pivots.T / longest, _filled_up(pivots, longest) / longest
 
     def block(ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(ids, kind="stable")
         ids, rows = ids[order], rows[order]
-        nearest_first = np.argsort(-(rows @ unit), axis=1, kind="stable")
+        seen = rows @ unit
+        if not queries:
+            seen += np.outer(_filled_up(rows, longest), last)
+        nearest_first = np.argsort(-seen, axis=1, kind="stable")
         ranks = np.empty(nearest_first.shape, dtype=np.uint8)
         np.put_along_axis(ranks, nearest_first, np.arange(len(pivots), dtype=np.uint8)[None, :], axis=1)
         return pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "vectors": [rows.tobytes()], "ranks": [np.ascontiguousarray(ranks.T).tobytes()]})
@@ -133,8 +144,10 @@ def nearest_vectors(embeddings: DataFrame, queries: Column, count: int = 20) ->
     pivots = choose_pivots(vectors)
     if not len(pivots):
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    index = stored(_blocks(vectors, pivots).withColumn("group", F.pmod(F.monotonically_increasing_id() + F.shiftright(F.monotonically_increasing_id(), 33), F.lit(GROUPS))), "permutation-index")
-    asked = _blocks(vectors.filter("is_query"), pivots).toDF("query_ids", "query_vectors", "query_ranks")
+    same_width = vectors.filter(F.size("embedding") == pivots.shape[1])
+    longest = same_width.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)))).first()[0]
+    index = stored(_blocks(vectors, pivots, longest).withColumn("group", F.pmod(F.monotonically_increasing_id() + F.shiftright(F.monotonically_increasing_id(), 33), F.lit(GROUPS))), "permutation-index")
+    asked = _blocks(vectors.filter("is_query"), pivots, longest, queries=True).toDF("query_ids", "query_vectors", "query_ranks")
     visits = asked.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(GROUPS - 1).cast("long"))))
     found = visits.join(index, "group").drop("group").mapInArrow(_searcher(pivots.shape[1], len(pivots), count), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
