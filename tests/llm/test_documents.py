@@ -153,7 +153,6 @@ def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, packing.default_tokenizer(), 64).collect()
     for i, text, *_ in corpus():
         own = sorted((r for r in pieces if r["doc_id"] == i), key=lambda r: r["start"])
@@ -167,6 +166,18 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack_documents(nothing, packing.default_tokenizer()).count() == 0
 
 
+def test_added_tokens_in_texts_keep_their_ids(spark):
+    """The texts are made up for the test."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    mark = next(iter(tokenizer.get_added_tokens_decoder().values())).content
+    texts = [f"one{mark}two {mark} three", mark, "plain words"]
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.default_tokenizer()).collect()
+    found = {r["doc_id"]: np.frombuffer(r["tokens"], "<u4").tolist()[:-1] for r in pieces}
+    assert found == {i: tokenizer.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)}
+
+
 def test_shards_move_only_into_the_new_one(docs, nothing):
     placed = sharding.place_documents(docs.union(docs), sharding.even_tree(40), sharding.even_tree(41)).collect()
     data = {r[0]: (r[1] or "").encode() for r in corpus()}

@@ -2,13 +2,15 @@
 
 Byte-level BPE never merges across the start of a word with its leading space,
 nor from a letter to a punctuation mark, so texts can be cut there, and most
-pieces have been seen before.  Texts with white space beyond ASCII are cut
-elsewhere by the tokenizer and are encoded whole.
+pieces have been seen before.  Texts with white space beyond ASCII, or with an
+added token such as an end-of-text mark, are cut elsewhere by the tokenizer and
+are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -39,7 +41,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = (re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._cut_elsewhere = "|".join([_RARE_SPACE, *added])
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
@@ -99,14 +102,14 @@ class PieceEncoder:
         sizes = self._sizes[places][which]
         ids = self._ids[ranges(self._begins[places][which], sizes)]
         bounds = np.append(0, np.cumsum(sizes))[np.searchsorted(begin, offsets)]
-        return self._with_rare_space(texts, ids, bounds)
+        return self._with_whole_texts(texts, ids, bounds)
 
-    def _with_rare_space(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rare = np.flatnonzero(np.asarray(pc.match_substring_regex(texts, _RARE_SPACE).fill_null(False)))
-        if not len(rare):
+    def _with_whole_texts(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = np.flatnonzero(np.asarray(pc.match_substring_regex(texts, self._cut_elsewhere).fill_null(False)))
+        if not len(whole):
             return ids, bounds
         parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        for k, found in zip(rare, self._encode(texts.take(pa.array(rare)).to_pylist())):
+        for k, found in zip(whole, self._encode(texts.take(pa.array(whole)).to_pylist())):
             parts[k] = np.array(found, dtype=np.uint32)
         return np.concatenate(parts), np.append(0, np.cumsum([len(x) for x in parts]))
 
