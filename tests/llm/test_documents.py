@@ -178,6 +178,12 @@ def test_added_tokens_in_texts_keep_their_ids(spark):
     assert found == {i: tokenizer.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)}
 
 
+def test_tenth_added_shard_moves_nothing_else(spark):
+    placed = lambda added: sharding.shard_of(sharding.F.col("id"), sharding.even_tree(40, added=added))
+    moved = spark.range(20_000).select(placed(9).alias("a"), placed(10).alias("b")).filter("a != b")
+    assert {r["b"] for r in moved.distinct().collect()} == {49}
+
+
 def test_shards_move_only_into_the_new_one(docs, nothing):
     placed = sharding.place_documents(docs.union(docs), sharding.even_tree(40), sharding.even_tree(41)).collect()
     data = {r[0]: (r[1] or "").encode() for r in corpus()}

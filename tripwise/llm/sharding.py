@@ -25,15 +25,17 @@ SLOT_PARTS = 1024
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
 
 
-def even_tree(shards: int) -> Tree:
+def even_tree(shards: int, added: int = 0) -> Tree:
     """Shards of equal weight in regions of ten; those beyond the last full ten are regions of their own.
 
-    Each added shard is thus a new region, which takes documents only into itself.
+    So is each shard ``added`` later, however many there are: it takes
+    documents only into itself.  Another number of planned ``shards`` may
+    group them anew, which moves documents between them.
     """
     region = RACKS * RACK_SHARDS
     full = shards - shards % region
     tree = {f"region{r}": {f"rack{k}": {r * region + k * RACK_SHARDS + s: 1.0 for s in range(RACK_SHARDS)} for k in range(RACKS)} for r in range(full // region)}
-    return tree | {f"single{s}": {"rack0": {s: 1.0}} for s in range(full, shards)}
+    return tree | {f"single{s}": {"rack0": {s: 1.0}} for s in range(full, shards + added)}
 
 
 def _children(tree: Tree) -> Column:
@@ -86,5 +88,5 @@ def place_documents(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> D
 
 def sharded_documents(spark, sf_dir: str) -> DataFrame:
     """All documents on 40 shards, and where they would lie with one shard more."""
-    placed = place_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), even_tree(SHARDS), even_tree(SHARDS + 1))
+    placed = place_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), even_tree(SHARDS), even_tree(SHARDS, added=1))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
