@@ -2,11 +2,13 @@
 
 A filter is a direction; it takes the vectors that lie within a cap around it.
 Vectors at a small angle fall into mostly the same caps, others hardly ever
-meet.  The directions are a random product code: each combines one word from
+meet.  The directions are random product codes: each combines one word from
 every of a few short codes, one code per block of coordinates.  So a vector's
 caps are listed without trying all directions: words that cannot reach the
 threshold with the best rest are dropped block by block.
 
+Several independent codes make up for a vector that lies badly for one.
+
 Vectors are joined on their caps and every pair is verified in double
 precision.  Caps get narrower as the table grows, so that each holds about as
 many unrelated vectors at any size.  Equal vectors are one row throughout, and
@@ -25,21 +27,24 @@ from pyspark.sql import functions as F
 
 from tripwise.functions.stats import regularized_beta
 from tripwise.llm.components import smallest_reachable
+from tripwise.llm.hashing import ranges
 from tripwise.llm.neighbours import usable
 from tripwise.session import stored
 
 SIMILAR = 0.95
 #: Unrelated vectors that a cap should hold, and the largest share of all that it may.
-CAP_VECTORS, WIDEST_CAP = 32, 0.01
-#: Caps that two vectors at the least similarity share on average.
-SHARED_CAPS = 10
-#: Words of one short code at the most; more directions take more codes.
-MOST_WORDS = 1024
+CAP_VECTORS, WIDEST_CAP = 0.1, 0.001
+#: Independent codes, and caps of each that two vectors at the least similarity share on average.
+CODES, SHARED_CAPS = 6, 2
+#: A vector without a cap at the threshold takes those this near to its nearest, in steps to a similar vector.
+SLACK = 0.5
+#: Words of one short code at the most; more directions take more blocks.
+MOST_WORDS = 1 << 14
 #: Vectors compared with each other at once; a fuller cap is compared part by part.
 PART_VECTORS = 2048
 #: Shorter vectors are filled up with zeros, which leaves all angles as they are.
 LEAST_WIDTH = 16
-_CAPS_AT_ONCE = 4096
+_CAPS_AT_ONCE, _VECTORS_AT_ONCE = 4096, 256
 
 
 def _tail(x: float) -> float:
@@ -54,22 +59,22 @@ def _meeting_chance(edge: float, similar: float) -> float:
 
 
 class CapCode:
-    """A random product code for vectors of one width, sized for a number of vectors."""
+    """One random product code for vectors of one width, sized for a number of vectors."""
 
-    def __init__(self, width: int, n_vectors: int, similar: float = SIMILAR):
-        self.width, padded = width, max(width, LEAST_WIDTH)
+    def __init__(self, width: int, n_vectors: int, similar: float, seed: int):
+        self.first, padded = width * CODES + seed, max(width, LEAST_WIDTH)
         share = min(WIDEST_CAP, CAP_VECTORS / max(1, n_vectors))
         low, high = 0.0, 1.0
-        for _ in range(60):  # the share of directions whose inner product with a vector is at least the threshold
+        for _ in range(60):  # the inner product that this share of all directions has with a vector, or more
             middle = (low + high) / 2
             if regularized_beta((padded - 1) / 2, (padded - 1) / 2, (1 - middle) / 2) > share:
                 low = middle
             else:
                 high = middle
-        self.threshold = low
+        self.threshold, self.slack = low, SLACK * math.sqrt(2 * (1 - similar) / padded)
         directions = SHARED_CAPS / _meeting_chance(low * math.sqrt(padded), min(similar, 1 - 1e-9)) / share
         blocks = max(2, math.ceil(math.log(directions, MOST_WORDS)))
-        draw = np.random.default_rng([width, blocks])
+        draw = np.random.default_rng([width, seed])
         self.turn = np.linalg.qr(draw.normal(size=(padded, padded)))[0][:width]
         self.edges = np.linspace(0, padded, blocks + 1).astype(int)
         self.words = []
@@ -82,11 +87,17 @@ class CapCode:
         turned = unit @ self.turn
         near = [turned[:, first:last] @ code.T for first, last, code in zip(self.edges[:-1], self.edges[1:], self.words)]
         best = np.stack([x.max(axis=1) for x in near], axis=1)
-        row, cap, reached = np.arange(len(unit)), np.full(len(unit), self.width, dtype=np.int64), np.zeros(len(unit))
+        threshold = np.minimum(self.threshold, best.sum(axis=1) - self.slack)
+        row, cap, reached = np.arange(len(unit)), np.full(len(unit), self.first, dtype=np.int64), np.zeros(len(unit))
         for k, x in enumerate(near):
-            total = reached[:, None] + x[row]
-            which, word = np.nonzero(total + best[row, k + 1 :].sum(axis=1)[:, None] >= self.threshold)
-            row, cap, reached = row[which], cap[which] * x.shape[1] + word, total[which, word]
+            # words that reach the threshold at least with the best of all other blocks
+            owner, word = np.nonzero(x >= (threshold - best.sum(axis=1) + best[:, k])[:, None])
+            begin = np.searchsorted(owner, np.arange(len(unit) + 1))
+            count = np.diff(begin)[row]
+            taken, before = ranges(begin[row], count), np.repeat(np.arange(len(row)), count)
+            total = reached[before] + x[owner[taken], word[taken]]
+            holds = total + best[:, k + 1 :].sum(axis=1)[owner[taken]] >= threshold[owner[taken]]
+            row, cap, reached = owner[taken][holds], (cap[before] * x.shape[1] + word[taken])[holds], total[holds]
         return row, cap
 
 
@@ -97,19 +108,17 @@ def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _listed(codes: dict[int, CapCode]):
+def _listed(codes: dict[int, list[CapCode]]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 1024):
-                batch = whole.slice(at, 1024)
+            for at in range(0, len(whole), _VECTORS_AT_ONCE):
+                batch = whole.slice(at, _VECTORS_AT_ONCE)
                 widths = batch.column("embedding").value_lengths().to_numpy()
                 for width in np.unique(widths):
                     rows = batch.take(pa.array(np.flatnonzero(widths == width)))
-                    row, cap = codes[int(width)].caps(unit_vectors(rows.column("embedding")))
-                    order = np.lexsort((cap, row))
-                    bounds = np.append(0, np.cumsum(np.bincount(row, minlength=len(rows)))).astype(np.int32)
-                    caps = pa.ListArray.from_arrays(pa.array(bounds), pa.array(cap[order]))
-                    yield pa.RecordBatch.from_arrays([*rows.columns, caps], names=[*rows.schema.names, "caps"])
+                    unit = unit_vectors(rows.column("embedding"))
+                    row, cap = map(np.concatenate, zip(*(code.caps(unit) for code in codes[int(width)])))
+                    yield pa.RecordBatch.from_arrays([rows.column("key").take(pa.array(row)), pa.array(cap)], names=["key", "cap"])
 
     return scan
 
@@ -183,16 +192,17 @@ def near_vectors(embeddings: DataFrame, similar: float = SIMILAR) -> DataFrame:
     distinct = embeddings.filter(usable(vector)).groupBy(F.xxhash64(vector).alias("key")).agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min(F.col("vec_id").cast("long")).alias("first_id"))
     distinct = stored(distinct, "distinct-vectors")
     widths = distinct.groupBy(F.size("embedding").alias("width")).count().collect()
-    codes = {r["width"]: CapCode(r["width"], r["count"], similar) for r in widths}
-
-    kind = distinct.schema["embedding"].dataType.simpleString()
-    listed = stored(distinct.select("key", "copies", "embedding").mapInArrow(_listed(codes), f"key long, copies long, embedding {kind}, caps array<long>"), "vector-caps")
-    sizes = listed.select(F.explode("caps").alias("cap")).groupBy("cap").count()
-    crowded = stored(sizes.filter(F.col("count") > PART_VECTORS).select("cap", F.ceil(F.col("count") / PART_VECTORS).alias("parts")), "crowded-caps")
-    dealt = listed.select("*", F.explode("caps").alias("cap")).join(crowded, "cap", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    codes = {r["width"]: [CapCode(r["width"], r["count"], similar, seed) for seed in range(CODES)] for r in widths}
+
+    listed = stored(distinct.select("key", "embedding").mapInArrow(_listed(codes), "key long, cap long"), "vector-caps")
+    shared = listed.groupBy("cap").count().filter("count > 1").select("cap", F.ceil(F.col("count") / PART_VECTORS).alias("parts"))
+    caps = listed.join(shared, "cap").groupBy("key").agg(F.collect_list("cap").alias("caps"), F.collect_list("parts").alias("parts"))
+    # a vector of a crowded cap visits the other parts of the cap, each pair of parts in a place of its own
+    dealt = distinct.join(caps, "key").select("key", "copies", "embedding", "caps", F.explode(F.arrays_zip("caps", "parts")).alias("at"))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("key"), F.col("at.parts"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("at.parts") - 1)))
     member = F.struct("key", "copies", "embedding", "caps", "part")
-    meeting = dealt.groupBy("cap", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(F.collect_list(member).alias("members"))
+    place = [F.col("at.caps").alias("cap"), F.size("embedding").alias("width"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    meeting = dealt.groupBy(*place).agg(F.collect_list(member).alias("members"))
     found = stored(meeting.filter("size(members) > 1").mapInArrow(_verify(similar), "a long, b long, n_links long"), "vector-links")
 
     groups = smallest_reachable(found.filter("a != b")).withColumnRenamed("node", "key")
