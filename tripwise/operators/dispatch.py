@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripwise.config import DEFAULT_COUNTRY
 from tripwise.functions.columns import minutes_between, monday_of
 from tripwise.functions.quantiles import exact_quantiles, holds_median
+from tripwise.operators.cleaning import clean_deliveries, type_export
 from tripwise.operators.weekly import city_info, dispatch_city_join, dispatch_trip_join, trip_details
 
 
@@ -65,14 +66,16 @@ def dispatch_attempts(dispatch_plans: DataFrame, trip_records: DataFrame) -> Dat
         F.avg(F.when(F.col("middle"), F.col("atd"))).alias("median_atd"))
 
 
-def atd_outlier_diagnosis(interim: DataFrame, trip_records: DataFrame, dispatch_plans: DataFrame,
+def atd_outlier_diagnosis(export: DataFrame, trip_records: DataFrame, dispatch_plans: DataFrame,
                           whisker: float = 1.5) -> DataFrame:
     """Cleaned deliveries with an outlying delivery time, and which suspected causes fit each.
 
-    Messages and trip records are reduced to one row per trip before the
+    What is outlying follows from the quartiles of the whole typed export, as in
+    its box statistics, rows that cleaning drops included.  Messages and trip records are reduced to one row per trip before the
     joins, so repeated ones never repeat a delivery.
     """
-    quartiles = exact_quantiles(interim, ["ATD"], [0.25, 0.75])["ATD"]["values"] or (0.0, 0.0)
+    interim = clean_deliveries(export)
+    quartiles = exact_quantiles(type_export(export), ["ATD"], [0.25, 0.75])["ATD"]["values"] or (0.0, 0.0)
     reach = whisker * (quartiles[1] - quartiles[0])
     atd = F.col("ATD")
     outliers = interim.filter((atd < quartiles[0] - reach) | (atd > quartiles[1] + reach))

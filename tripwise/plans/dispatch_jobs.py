@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import dispatch
-from tripwise.operators.cleaning import clean_deliveries
 from tripwise.sources.tables import read_table, warehouse_tables
 
 
@@ -19,8 +18,8 @@ def dispatch_attempts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def atd_outlier_diagnosis_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    interim = clean_deliveries(read_table(spark, source_dir, "delivery_export"))
-    return dispatch.atd_outlier_diagnosis(interim, read_table(spark, source_dir, "trip_records"), read_table(spark, source_dir, "dispatch_plans"))
+    export = read_table(spark, source_dir, "delivery_export")
+    return dispatch.atd_outlier_diagnosis(export, read_table(spark, source_dir, "trip_records"), read_table(spark, source_dir, "dispatch_plans"))
 
 
 def courier_workload_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ FROM jobs LEFT JOIN times ON jobuuid = delivery_trip_uuid GROUP BY attempts
 
 ATD_OUTLIER_DIAGNOSIS_SQL = f"""
 WITH clean AS ({CLEAN_DELIVERIES_SQL}),
-fences AS (SELECT quantile_cont(ATD, 0.25) AS q1, quantile_cont(ATD, 0.75) AS q3 FROM clean)
+fences AS (SELECT quantile_cont(ATD, 0.25) AS q1, quantile_cont(ATD, 0.75) AS q3 FROM delivery_export WHERE NOT isnan(ATD))
 SELECT delivery_trip_uuid, ATD,
        coalesce(restaurant_offered_timestamp_local < eater_request_timestamp_local, false)
            OR coalesce(order_final_state_timestamp_local < restaurant_offered_timestamp_local, false) AS clock_fault,

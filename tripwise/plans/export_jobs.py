@@ -15,13 +15,18 @@ from tripwise.functions.columns import minutes_between
 from tripwise.operators import cleaning, features, profiling
 from tripwise.operators.audits import weather_coverage
 from tripwise.session import work_dir
-from tripwise.sources.readers import file_format, scan_by_extension
+from tripwise.sources.readers import file_format, scan_by_extension, scan_csv
 from tripwise.sources.sinks import sink_csv, sink_parquet
 from tripwise.sources.tables import export_tables, read_table
 
 NUMERIC_EXPORT_COLUMNS = ["pickup_distance", "dropoff_distance", "ATD"]
 
 
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw export from CSV: missing-value words are null, all other text is left as it is."""
+    return scan_csv(spark, path, cleaning.EXPORT_SCHEMA)
+
+
 def interim_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_deliveries(read_table(spark, source_dir, "delivery_export"))
 

@@ -13,14 +13,17 @@ NULL_TOKENS = [
 ]
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
     """CSV with a header; types inferred only when no schema is given; spaces kept.
 
     Cells that hold one of ``NULL_TOKENS`` become null.  Inference sees such a
     cell as text, so give a schema for number columns that may hold them.
+    Quoted cells may hold line breaks, so a file can't be split and is read by
+    one task; without ``multi_line``, large files are split at line breaks.
     """
     reader = (
         spark.read.option("header", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
