@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from tripwise.plans import dashboard_jobs, dashboard_sql, model_jobs
+from tripwise.plans.export_jobs import measured_deliveries
 
 CASES = [
     (dashboard_jobs.date_bounds_job, dashboard_sql.DATE_BOUNDS_SQL),
@@ -29,6 +30,7 @@ CASES = [
     (dashboard_jobs.courier_activity_job, dashboard_sql.COURIER_ACTIVITY_SQL),
     (dashboard_jobs.atd_by_weekday_hour_job, dashboard_sql.ATD_BY_WEEKDAY_HOUR_SQL),
     (dashboard_jobs.atd_service_levels_job, dashboard_sql.ATD_SERVICE_LEVELS_SQL),
+    (dashboard_jobs.dashboard_selection_job, dashboard_sql.DASHBOARD_SELECTION_SQL),
     (model_jobs.winsorize_bounds_job, dashboard_sql.WINSORIZE_BOUNDS_SQL),
     (model_jobs.prepare_training_rows_job, dashboard_sql.PREPARE_TRAINING_ROWS_SQL),
     (model_jobs.model_frame_job, dashboard_sql.MODEL_FRAME_SQL),
@@ -41,3 +43,13 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     source = request.getfixturevalue(folder)
     assert_same_rows(job(spark, source), source, sql)
+
+
+def test_selection_of_no_deliveries_and_of_other_choices(spark, sf001):
+    rows = measured_deliveries(spark, sf001)
+    nothing = {(r["panel"], r["item"]): r["value"] for r in dashboard_jobs.dashboard_selection(rows, "2030-01-01", "2030-01-02").collect()}
+    assert len(nothing) == 20 and nothing["kpi", "total_orders"] == 0 and nothing["weekday", "3"] is None
+    chosen = dashboard_jobs.dashboard_selection(rows, "2025-03-10", "2025-04-07", grain="weekly", category="territory")
+    report = dashboard_jobs.reports.date_range_filter(rows, "2025-03-10", "2025-04-07")
+    trend = {(r["category_value"], r["period"]): r["mean_atd"] for r in dashboard_jobs.reports.atd_trend_by_category(report, "territory").collect()}
+    assert {(r["item"], r["period"]): r["value"] for r in chosen.filter("panel = 'category_trend'").collect()} == pytest.approx(trend)

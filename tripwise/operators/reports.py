@@ -313,3 +313,47 @@ def atd_service_levels(df: DataFrame, thresholds: tuple[int, ...] = (45, 60)) ->
     aggs = [F.count(F.lit(1)).cast("bigint").alias("timed_orders")]
     aggs += [F.avg(F.when(F.col("ATD") > t, 1.0).otherwise(0.0)).alias(f"share_over_{t}") for t in thresholds]
     return timed.groupBy("territory", period_start(F.col(REQUEST), "weekly").alias("week")).agg(*aggs)
+
+
+KPI_ITEMS = ["avg_atd", "total_orders", "unique_couriers", "long_delivery_pct", "avg_total_distance"]
+
+
+def selection_panels(df: DataFrame, category: str, grain: str = "daily") -> DataFrame:
+    """The grouped panels of the dashboard in one pass: ``panel``, ``item``, ``period`` and ``value``.
+
+    Every delivery counts once in each panel that it belongs to, and all panels
+    are one group-by.  Only the headline figures look at couriers, so that the
+    distinct count moves each courier once.  Items that a panel always shows
+    are there with a null value (0 for counts) even if no delivery has them.
+    """
+    if category not in ("territory", "courier_flow", "geo_archetype", "merchant_surface"):
+        raise ValueError(f"unknown category {category!r}")
+    none = {"item": F.lit(None).cast("string"), "period": F.lit(None).cast("date"), "x": F.lit(None).cast("double"), "courier": F.lit(None).cast("string")}
+
+    def entry(panel: str, **columns) -> F.Column:
+        return F.struct(F.lit(panel).alias("panel"), *[c.alias(name) for name, c in (none | columns).items()])
+
+    period = period_start(F.col(REQUEST), grain)
+    grouped = {"hour": "order_hour", "weekday": "order_dayofweek", "time_of_day": "order_time_of_day", "peak": "is_peak_hour", "weekend": "order_weekend"}
+    entries = [
+        entry("kpi", courier=F.col("driver_uuid")),
+        entry("trend", item=F.lit("all"), period=period),
+        entry("category_trend", item=F.col(category), period=period),
+        *[entry(panel, item=F.col(key).cast("string")) for panel, key in grouped.items()],
+        *[entry("slope", item=F.lit(x), x=F.col(x).cast("double")) for x in SCATTER_MEASURES],
+    ]
+    cells = df.select(F.inline(F.array(*entries)), "ATD", "long_delivery_flag", "total_distance_km")
+    shown = cells.filter((F.col("panel") == "kpi") | F.col("item").isNotNull() & (~F.col("panel").isin("trend", "category_trend") | F.col("period").isNotNull()))
+    orders = F.count(F.lit(1))
+    totals = shown.groupBy("panel", "item", "period").agg(
+        F.avg("ATD").alias("mean"), orders.cast("double").alias("orders"), F.count_distinct("courier").cast("double").alias("couriers"),
+        (F.sum("long_delivery_flag").cast("double") / orders * 100).alias("long"), F.avg("total_distance_km").alias("distance"),
+        F.when(F.regr_sxx("ATD", "x") > 0, F.regr_slope("ATD", "x")).alias("slope"),
+    )
+    kpis = [F.struct(F.lit(item).alias("item"), F.col(c).alias("value")) for item, c in zip(KPI_ITEMS, ["mean", "orders", "couriers", "long", "distance"])]
+    single = F.struct("item", F.when(F.col("panel") == "slope", F.col("slope")).otherwise(F.col("mean")).alias("value"))
+    values = totals.select("panel", "period", F.inline(F.when(F.col("panel") == "kpi", F.array(*kpis)).otherwise(F.array(single))))
+    always = [("kpi", i, 0.0 if i in ("total_orders", "unique_couriers") else None) for i in KPI_ITEMS]
+    always += [("weekday", str(k), None) for k in range(7)] + [("time_of_day", part, None) for part in DAY_PART_CODES] + [("slope", x, None) for x in SCATTER_MEASURES]
+    shape = df.sparkSession.createDataFrame(always, "panel string, item string, value double").withColumn("period", F.lit(None).cast("date"))
+    return values.unionByName(shape).groupBy("panel", "item", "period").agg(F.max("value").alias("value"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripwise.functions.columns import monday_of, year_month
 from tripwise.functions.quantiles import SKETCH_ACCURACY
 from tripwise.operators import reports
-from tripwise.plans.export_jobs import measured_deliveries
+from tripwise.plans.export_jobs import export_to_processed_job, measured_deliveries
 from tripwise.session import work_dir
 from tripwise.sources.sinks import sink_parquet
 
@@ -228,3 +228,21 @@ def atd_by_weekday_hour_job(spark: SparkSession, source_dir: str, **selection) -
 
 def atd_service_levels_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
     return reports.atd_service_levels(report_rows(spark, source_dir, **selection))
+
+
+def dashboard_selection(processed: DataFrame, start, end, grain: str = "daily", category: str = "courier_flow", bins: int = 50) -> DataFrame:
+    """All dashboard numbers for a date range, time grain and category: one row per panel, item and period."""
+    rows = reports.date_range_filter(processed, start, end)
+    panels = reports.selection_panels(rows, category, grain)
+    lo, hi = reports.atd_range_bounds(rows)
+    if lo is None:
+        return panels
+    histogram = reports.atd_histogram(reports.atd_range_filter(rows, lo, hi), lo, hi, bins)
+    return panels.unionByName(histogram.select(
+        F.lit("histogram").alias("panel"), F.col("bin").cast("string").alias("item"), F.lit(None).cast("date").alias("period"), F.col("rows").cast("double").alias("value")))
+
+
+def dashboard_selection_job(spark: SparkSession, source_dir: str, start="2025-03-10", end="2025-04-07", processed: str | None = None, **choice) -> DataFrame:
+    """The numbers for a user's choice, from the saved processed table at ``processed`` or one saved now."""
+    rows = export_to_processed_job(spark, source_dir) if processed is None else spark.read.parquet(processed)
+    return dashboard_selection(rows, start, end, **choice)

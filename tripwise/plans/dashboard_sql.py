@@ -244,3 +244,37 @@ SELECT territory, CAST(date_trunc('week', eater_request_timestamp_local) AS DATE
        avg(CASE WHEN "ATD" > 60 THEN 1.0 ELSE 0.0 END) AS share_over_60
 FROM report WHERE "ATD" IS NOT NULL AND eater_request_timestamp_local IS NOT NULL GROUP BY 1, 2
 """
+
+# The dashboard's queries over the deliveries of a chosen date range, one below the other.
+_SELECTED_CTES = FEATURE_CTES + """,
+report AS (
+    SELECT * FROM processed
+    WHERE eater_request_timestamp_local BETWEEN TIMESTAMP '2025-03-10' AND TIMESTAMP '2025-04-07'
+)
+"""
+
+
+def _panel(panel: str, item: str, value: str, sql: str, period: str = "CAST(NULL AS DATE)") -> str:
+    chosen = sql.replace(REPORT_CTES, _SELECTED_CTES)
+    return f"SELECT '{panel}' AS panel, CAST({item} AS VARCHAR) AS item, {period} AS period, CAST({value} AS DOUBLE) AS value FROM ({chosen})"
+
+
+_SLOPES_SQL = " UNION ALL ".join(
+    f"SELECT '{x}' AS x_name, (WITH {REPORT_CTES} SELECT regr_slope(\"ATD\", {x}) FROM report) AS slope"
+    for x in ["pickup_distance", "dropoff_distance", "total_distance_km", "preparation_time_minutes"])
+
+DASHBOARD_SELECTION_SQL = " UNION ALL ".join([
+    *[_panel("kpi", f"'{item}'", item, KPI_SUMMARY_SQL)
+      for item in ["avg_atd", "total_orders", "unique_couriers", "long_delivery_pct", "avg_total_distance"]],
+    _panel("trend", "'all'", "mean_atd", ATD_TREND_DAILY_SQL, "period"),
+    _panel("category_trend", "category_value", "mean_atd",
+           ATD_TREND_BY_CATEGORY_SQL.replace("CAST(date_trunc('week', eater_request_timestamp_local) AS DATE)", "CAST(eater_request_timestamp_local AS DATE)"),
+           "period") + " WHERE category_name = 'courier_flow'",
+    _panel("hour", "order_hour", "mean_atd", ATD_BY_HOUR_SQL),
+    _panel("weekday", "order_dayofweek", "mean_atd", ATD_BY_WEEKDAY_SQL),
+    _panel("time_of_day", "order_time_of_day", "mean_atd", ATD_BY_TIME_OF_DAY_SQL),
+    _panel("peak", "is_peak_hour", "mean_atd", ATD_BY_PEAK_SQL),
+    _panel("weekend", "order_weekend", "mean_atd", ATD_BY_WEEKEND_SQL),
+    _panel("histogram", "bin", "rows", ATD_HISTOGRAM_SQL),
+    _panel("slope", "x_name", "slope", _SLOPES_SQL),
+])

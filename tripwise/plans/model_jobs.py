@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripwise import __version__
 from tripwise.config import DATE_COLUMN, FEATURES, ID_COLUMN, LEAK_FREE_FEATURES, TARGET, WINSORIZED_COLUMNS
-from tripwise.operators import modeling
+from tripwise.operators import explanations, modeling
 from tripwise.operators.cleaning import clean_deliveries
 from tripwise.operators.features import delivery_features, fit_category_dictionary, materialize
 from tripwise.operators.outliers import (
@@ -295,6 +295,21 @@ def actual_vs_predicted_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def explain_predictions(spark: SparkSession, run: str) -> DataFrame:
+    """Minutes that each feature adds to the saved model's prediction, for every test row of a training run."""
+    model = modeling.load_model(spark, f"{run}/best")
+    split = spark.read.parquet(f"{run}/split.parquet")
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    if isinstance(model, modeling.LinearModel):
+        return explanations.explain_linear(model, train, test)
+    return explanations.explain_trees(model, explanations.saved_trees(spark, model, f"{run}/best/model"), test)
+
+
+def prediction_explanations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why the saved best model predicts what it does for each delivery of the test month."""
+    return explain_predictions(spark, ensure_model_store(spark, source_dir))
+
+
 def score_deliveries(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
     """Score a batch with the saved model, dictionary and feature clip bounds; the label is untouched."""
     model = modeling.load_model(spark, f"{store}/best")
