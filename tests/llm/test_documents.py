@@ -220,3 +220,12 @@ def test_toxicity_held_out(spark, nothing):
     assert sum(r["predicted"] == (r["doc_id"] % 8 == 0) for r in held) / len(held) > 0.98
     assert {r["score"] for r in toxicity.score_documents(docs, labelled.filter("toxic = 0")).collect()} == {0.0}
     assert toxicity.score_documents(nothing, labelled).count() == 0
+
+
+def test_rows_repeated_many_times(spark):
+    """One made-up row 3,000 times beside near copies of it and an unrelated text."""
+    base = ["w%d" % k for k in range(40)]
+    texts = [(1, " ".join(base))] * 3000 + [(2, " ".join(base[:-1] + ["x"])), (3, " ".join(base[1:])), (4, "nothing of the kind here")]
+    found = near.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), 2)
+    assert sorted(map(tuple, found.distinct().collect())) == [(1, 39, 1, True), (2, 39, 1, False), (3, 38, 1, False), (4, 4, 4, True)]
+    assert found.count() == 3003

@@ -13,8 +13,9 @@ similar.  So the sets of crowded nodes also meet by rare shingles, those that
 few of them hold: similar sets that share any share one among the rarest fifth
 of each.  Only sets that the other shingles alone can link go on to branch.
 
-Links are found in two batches of trees; the second only looks at nodes where
-different components still meet.  Equal sets are one node of the link graph
+Links are found in batches of trees.  Each batch after the first only looks at
+nodes where different components still meet, and of nodes with the same members
+at one.  Equal sets are one node of the link graph
 from the start, so large groups of copies cost nothing.
 """
 
@@ -35,8 +36,8 @@ SHINGLE_WORDS = 5
 #: Percentage of the union that two sets must share.
 SIMILAR_PERCENT = 80
 TREES, FIRST_TOKENS = 20, 3
-#: Trees of the first batch.
-FIRST_TREES = 4
+#: Trees after which the links found so far are settled.
+TREES_AT_ONCE = 4
 #: Most sets that are compared with each other in one node.
 NODE_SETS = 1500
 #: Branches that a crowded node opens for each set.
@@ -204,14 +205,17 @@ def _within_reach(members: DataFrame) -> DataFrame:
     return members.join(bounds, "node").filter("least <= reach AND n_shingles <= most").drop("least", "most")
 
 
-def rare_nodes(profiles: DataFrame, known: DataFrame) -> DataFrame:
-    """``node`` and ``set_key`` where sets of different components meet by a rare shingle; of nodes with the same members, one."""
-    members = profiles.join(known, "set_key", "left").select(F.explode("rare").alias("node"), "set_key", F.coalesce("component", "set_key").alias("component"))
-    members = stored(members, "rare-shingles")
+def _one_of_each(members: DataFrame) -> DataFrame:
+    """The nodes in which different components meet; of nodes with the same members, one."""
     nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor("set_key").alias("mark"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     return members.join(nodes.groupBy("size", "mark").agg(F.min("node").alias("node")), "node").select("node", "set_key")
 
 
+def rare_nodes(profiles: DataFrame, known: DataFrame) -> DataFrame:
+    """``node``, ``set_key`` and ``component`` of crowded sets, with a node for each of their rare shingles."""
+    return profiles.join(known, "set_key", "left").select(F.explode("rare").alias("node"), "set_key", F.coalesce("component", "set_key").alias("component"))
+
+
 def first_nodes(sketches: DataFrame) -> DataFrame:
     """Where the sets meet after the first tokens of each tree: ``tree``, ``node``, ``set_key``, ``component``, ``tokens`` and ``size``."""
     path = lambda tree: F.xxhash64(F.lit(tree), *(F.col("tokens")[tree * FIRST_TOKENS + k] for k in range(FIRST_TOKENS)))
@@ -264,25 +268,35 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 
     nodes = first_nodes(distinct.select("set_key", "tokens", F.col("set_key").alias("component")))
     wanted = distinct.join(nodes.select("set_key").distinct(), "set_key").select("set_key", F.col("first_id").alias("doc_id"))
-    sets = stored(texts.join(wanted, "doc_id").mapInArrow(_full_sets(shingle_words), "set_key long, shingles binary"), "full-sets")
+    sets = texts.join(wanted, "doc_id").mapInArrow(_full_sets(shingle_words), "set_key long, shingles binary")
+    if not sketches.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["set_key"])  # rows that repeat an id bring their set along each time
+    sets = stored(sets, "full-sets")
 
     crowded = nodes.filter(F.col("size") > NODE_SETS).select("set_key").distinct()
     profiles = None
     if not crowded.isEmpty():
-        held = sets.join(crowded, "set_key").dropDuplicates(["set_key"])
+        held = sets.join(crowded, "set_key")
         profiles = stored(held.mapInArrow(_profile(_holders(held), similar_percent, NODE_SETS), "set_key long, rare array<long>, n_shingles long, reach long"), "set-profiles")
 
-    def links(nodes: DataFrame) -> DataFrame:
-        members = nodes.select("node", "set_key").join(sets, "set_key")
+    def links(members: DataFrame) -> DataFrame:
+        members = _one_of_each(stored(members.select("node", "set_key", "component"), "small-nodes")).join(sets, "set_key")
         together = members.groupBy("node").agg(F.collect_list(F.struct("set_key", "shingles")).alias("members"))
         return stored(together.mapInArrow(_compare(similar_percent), "a long, b long"), "set-links")
 
-    first = links(small_nodes(nodes.filter(F.col("tree") < FIRST_TREES), profiles))
-    known = smallest_reachable(first).withColumnRenamed("node", "set_key")
-    later = nodes.filter(F.col("tree") >= FIRST_TREES).drop("component", "size").join(known, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    meeting = small_nodes(stored(_meeting(later), "tree-nodes"), profiles).select("node", "set_key")
-    second = links(meeting if profiles is None else meeting.union(rare_nodes(profiles, known)))
-    groups = smallest_reachable(known.select(F.col("set_key").alias("a"), F.col("component").alias("b")).union(second)).withColumnRenamed("node", "set_key")
+    groups = None
+    for tree in range(0, TREES, TREES_AT_ONCE):
+        batch = nodes.filter(F.col("tree").between(tree, tree + TREES_AT_ONCE - 1))
+        if groups is None:
+            groups = smallest_reachable(links(small_nodes(batch, profiles))).withColumnRenamed("node", "set_key")
+            continue
+        batch = batch.drop("component", "size").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+        meeting = small_nodes(stored(_meeting(batch), "tree-nodes"), profiles).select("node", "set_key", "component")
+        if profiles is not None and tree == TREES_AT_ONCE:
+            meeting = meeting.union(rare_nodes(profiles, groups))
+        found = links(meeting)
+        if not found.isEmpty():
+            groups = smallest_reachable(groups.select(F.col("set_key").alias("a"), F.col("component").alias("b")).union(found)).withColumnRenamed("node", "set_key")
 
     member = distinct.select("set_key", "first_id").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
