@@ -115,6 +115,10 @@ def remove_repeated_strings(docs: DataFrame, string_bytes: int = STRING_BYTES) -
 
 
 def cut_repeated_strings(spark, sf_dir: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur twice: counts and a digest of the remaining bytes."""
+    """Documents without the 400-byte strings that occur twice: counts, a digest of the remaining bytes, and these as text.
+
+    Characters that a cut left incomplete show as replacement marks in the text.
+    """
     cut = remove_repeated_strings(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
