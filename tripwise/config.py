@@ -43,7 +43,7 @@ DIMENSION_COLUMNS = ["region", "territory", "courier_flow", "geo_archetype", "me
 # Columns turned into integer codes, in output order.
 CATEGORY_COLUMNS = ["courier_flow", "geo_archetype", "merchant_surface", "territory"]
 
-# Courier flow complexity score: lower is faster; anything else (or null) scores 4.
+# Complexity score of each courier flow; flows not listed, and null, score 4.
 COURIER_COMPLEXITY = {
     "Motorbike": 1,
     "EatsPartner": 1,
