@@ -193,9 +193,27 @@ def _compare(percent: int):
 
 
 def _meeting(members: DataFrame) -> DataFrame:
-    """The members of nodes in which different components meet, with the node's size."""
+    """The members of nodes in which different components meet, with the node's size and, as its hub, its smallest component."""
     nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    return members.join(nodes.select("node", "size"), "node")
+    return members.join(nodes.select("node", "size", F.col("low").alias("hub")), "node")
+
+
+def compared_at_once(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes in which the sets around a hub are all compared once, and the hubs for which this is less work.
+
+    Sets that share a template meet again in tree after tree.  The nodes of
+    one hub are replaced by a single one, or by one for each two blocks of its
+    sets if they are many, provided that fewer rows move than before.  Each
+    pair that met still meets, and no set lies in more nodes than there are trees.
+    """
+    around = found.groupBy("hub", "set_key").agg(F.count("*").alias("uses")).groupBy("hub").agg(F.count("*").alias("sets"), F.sum("uses").alias("uses"))
+    # blocks by hash differ in size, so two of them are planned to fill nine tenths of a node
+    blocks = F.when(F.col("sets") <= NODE_SETS, 1).otherwise(F.ceil(F.col("sets") * 2 / (0.9 * NODE_SETS))).cast("long")
+    hubs = stored(around.withColumn("blocks", blocks).filter(F.col("sets") * F.greatest(F.col("blocks") - 1, F.lit(1)) < F.col("uses")).select("hub", "blocks"), "hubs")
+    members = found.select("hub", "set_key").distinct().join(hubs, "hub").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (F.col("blocks") == 1) | (other != F.col("block")))
+    pairs = members.withColumn("other", F.explode(others))
+    return pairs.select(F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "set_key"), hubs
 
 
 def _within_reach(members: DataFrame) -> DataFrame:
@@ -220,29 +238,33 @@ def first_nodes(sketches: DataFrame) -> DataFrame:
 
 
 def small_nodes(found: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The same sets in nodes of at most ``NODE_SETS``: crowded nodes branch until their parts are small.
+    """``node`` and ``set_key`` with nodes of about ``NODE_SETS`` at most: crowded nodes branch until their parts are small.
 
+    Sets that keep meeting around one hub are compared at once instead.
     Sets leave a crowded node if only rare shingles could link them there.
     Each node draws its own further tokens, so that trees fail independently.
     If sets agree in all their tokens, they are dealt into parts that share
     the node's first set, to which such sets are certainly similar.
     """
-    small, crowded, depth = found.filter(F.col("size") <= NODE_SETS), found.filter(F.col("size") > NODE_SETS), 0
+    at_once, hubs = compared_at_once(found)
+    found = found.join(hubs, "hub", "left_anti")
+    uncrowded = lambda nodes: nodes.filter(F.col("size") <= NODE_SETS).select("node", "set_key")
+    small, crowded, depth = at_once.union(uncrowded(found)), found.filter(F.col("size") > NODE_SETS), 0
     if not crowded.isEmpty():
-        reaching = _within_reach(crowded.drop("size").join(profiles.drop("rare"), "set_key"))
+        reaching = _within_reach(crowded.drop("size", "hub").join(profiles.drop("rare"), "set_key"))
         found = stored(_meeting(reaching), "tree-nodes")
-        small, crowded = small.unionByName(found.filter(F.col("size") <= NODE_SETS).select(small.columns)), found.filter(F.col("size") > NODE_SETS)
+        small, crowded = small.union(uncrowded(found)), found.filter(F.col("size") > NODE_SETS)
     while not crowded.isEmpty():
         if depth == len(_TOKEN_SEEDS):
             first = crowded.groupBy("node").agg(F.min("set_key").alias("first"))
             parts = crowded.join(first, "node").withColumn("parts", F.ceil(F.col("size") * 2 / NODE_SETS))
             part = F.when(F.col("set_key") == F.col("first"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_key"), F.col("parts"))))
             dealt = parts.withColumn("part", F.explode(part)).withColumn("node", F.xxhash64("node", "part"))
-            return small.unionByName(dealt.select(small.columns))
+            return small.union(dealt.select("node", "set_key"))
         choice = lambda branch: F.xxhash64("node", F.lit(branch), F.element_at("tokens", (F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(len(_TOKEN_SEEDS))) + 1).cast("int")))
-        deeper = crowded.drop("size").withColumn("node", F.explode(F.array(*map(choice, range(BRANCHES if depth < 8 else 1)))))
+        deeper = crowded.drop("size", "hub").withColumn("node", F.explode(F.array(*map(choice, range(BRANCHES if depth < 8 else 1)))))
         found = stored(_meeting(_within_reach(deeper)), "tree-nodes")
-        small, crowded, depth = small.unionByName(found.filter(F.col("size") <= NODE_SETS).select(small.columns)), found.filter(F.col("size") > NODE_SETS), depth + 1
+        small, crowded, depth = small.union(uncrowded(found)), found.filter(F.col("size") > NODE_SETS), depth + 1
     return small
 
 
@@ -282,8 +304,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 
     first = links(small_nodes(nodes.filter(F.col("tree") < FIRST_TREES), profiles))
     known = smallest_reachable(first).withColumnRenamed("node", "set_key")
-    later = nodes.filter(F.col("tree") >= FIRST_TREES).drop("component", "size").join(known, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    meeting = small_nodes(stored(_meeting(later), "tree-nodes"), profiles).select("node", "set_key")
+    later = nodes.filter(F.col("tree") >= FIRST_TREES).drop("component", "size", "hub").join(known, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    meeting = small_nodes(stored(_meeting(later), "tree-nodes"), profiles)
     second = links(meeting if profiles is None else meeting.union(rare_nodes(profiles, known)))
     groups = smallest_reachable(known.select(F.col("set_key").alias("a"), F.col("component").alias("b")).union(second)).withColumnRenamed("node", "set_key")
 
