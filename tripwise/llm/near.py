@@ -231,9 +231,12 @@ def rare_nodes(profiles: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def first_nodes(sketches: DataFrame) -> DataFrame:
-    """Where the sets meet after the first tokens of each tree: ``tree``, ``node``, ``set_key``, ``component``, ``tokens`` and ``size``."""
+    """Where the sets meet after the first tokens of each tree: ``tree``, ``node``, ``set_key``, ``component``, ``size`` and ``hub``.
+
+    The tokens themselves stay behind; only crowded nodes need them again.
+    """
     path = lambda tree: F.xxhash64(F.lit(tree), *(F.col("tokens")[tree * FIRST_TOKENS + k] for k in range(FIRST_TOKENS)))
-    paths = sketches.select("*", F.posexplode(F.array(*map(path, range(TREES)))).alias("tree", "node"))
+    paths = sketches.select("set_key", F.col("set_key").alias("component"), F.posexplode(F.array(*map(path, range(TREES)))).alias("tree", "node"))
     return stored(_meeting(paths), "tree-nodes")
 
 
@@ -284,7 +287,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     sketches = stored(texts.mapInArrow(_sketch(shingle_words), "doc_id long, set_key long, n_shingles long, tokens array<int>"), "shingle-sketches")
     distinct = stored(sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.min_by("tokens", "doc_id").alias("tokens")), "shingle-sets")
 
-    nodes = first_nodes(distinct.select("set_key", "tokens", F.col("set_key").alias("component")))
+    nodes = first_nodes(distinct)
     wanted = distinct.join(nodes.select("set_key").distinct(), "set_key").select("set_key", F.col("first_id").alias("doc_id"))
     sets = texts.join(wanted, "doc_id").mapInArrow(_full_sets(shingle_words), "set_key long, shingles binary")
     if not sketches.groupBy("doc_id").count().filter("count > 1").isEmpty():
@@ -295,7 +298,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     profiles = None
     if not crowded.isEmpty():
         held = sets.join(crowded, "set_key").dropDuplicates(["set_key"])
-        profiles = stored(held.mapInArrow(_profile(_holders(held), similar_percent, NODE_SETS), "set_key long, rare array<long>, n_shingles long, reach long"), "set-profiles")
+        profiles = stored(held.mapInArrow(_profile(_holders(held), similar_percent, NODE_SETS), "set_key long, rare array<long>, n_shingles long, reach long").join(distinct.select("set_key", "tokens"), "set_key"), "set-profiles")
 
     def links(nodes: DataFrame) -> DataFrame:
         members = nodes.select("node", "set_key").join(sets, "set_key")
