@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tripwise.functions.columns import monday_of, year_month
 from tripwise.functions.quantiles import SKETCH_ACCURACY
 from tripwise.operators import reports
+from tripwise.operators.change_drivers import atd_change_drivers
+from tripwise.operators.couriers import active_couriers, courier_days, store_courier_days
 from tripwise.plans.export_jobs import export_to_processed_job, measured_deliveries
 from tripwise.session import work_dir
 from tripwise.sources.sinks import sink_parquet
@@ -246,3 +248,19 @@ def dashboard_selection_job(spark: SparkSession, source_dir: str, start="2025-03
     """The numbers for a user's choice, from the saved processed table at ``processed`` or one saved now."""
     rows = export_to_processed_job(spark, source_dir) if processed is None else spark.read.parquet(processed)
     return dashboard_selection(rows, start, end, **choice)
+
+
+def rolling_active_couriers_job(spark: SparkSession, source_dir: str, summaries: str | None = None, **selection) -> DataFrame:
+    """Orders and distinct couriers per territory over the last 1, 7 and 28 days of each date.
+
+    The daily summaries go to the path given, or to one in the session's
+    shared folder, and all spans are answered from them.
+    """
+    path = summaries or work_dir(spark, "courier-days")
+    store_courier_days(report_rows(spark, source_dir, **selection), path)
+    return active_couriers(courier_days(spark, path))
+
+
+def atd_change_drivers_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
+    """Which categories moved each week's mean delivery time, by their share or by their pace."""
+    return atd_change_drivers(report_rows(spark, source_dir, **selection), CATEGORIES)

@@ -278,3 +278,28 @@ DASHBOARD_SELECTION_SQL = " UNION ALL ".join([
     _panel("histogram", "bin", "rows", ATD_HISTOGRAM_SQL),
     _panel("slope", "x_name", "slope", _SLOPES_SQL),
 ])
+
+# Both weeks of each comparison side by side, one row per value that either holds.
+ATD_CHANGE_DRIVERS_SQL = f"""
+WITH {REPORT_CTES},
+cells AS (
+    SELECT CAST(date_trunc('week', eater_request_timestamp_local) AS DATE) AS week, "ATD" AS atd,
+           unnest([{{'name': 'territory', 'val': territory}}, {{'name': 'courier_flow', 'val': courier_flow}},
+                   {{'name': 'geo_archetype', 'val': geo_archetype}}, {{'name': 'merchant_surface', 'val': merchant_surface}}]) AS c
+    FROM report WHERE "ATD" IS NOT NULL
+),
+weeks AS (SELECT week, count(*) / 4 AS n, avg(atd) AS mean FROM cells GROUP BY 1),
+groups AS (SELECT week, c.name AS name, c.val AS val, count(*) AS n, avg(atd) AS mean FROM cells GROUP BY ALL),
+compared AS (SELECT b.week, a.week AS before, a.n AS n0, b.n AS n1, a.mean AS m0, b.mean AS m1 FROM weeks a JOIN weeks b ON b.week = a.week + 7),
+found AS (SELECT DISTINCT w.*, g.name, g.val FROM compared w JOIN groups g ON g.week IN (w.week, w.before)),
+sides AS (
+    SELECT f.*, coalesce(b.n, 0) AS orders, coalesce(a.n, 0) / f.n0 AS s0, coalesce(b.n, 0) / f.n1 AS s1,
+           coalesce(a.mean, b.mean) AS g0, coalesce(b.mean, a.mean) AS g1
+    FROM found f
+    LEFT JOIN groups a ON a.week = f.before AND a.name = f.name AND a.val IS NOT DISTINCT FROM f.val
+    LEFT JOIN groups b ON b.week = f.week AND b.name = f.name AND b.val IS NOT DISTINCT FROM f.val
+)
+SELECT week, name AS category_name, val AS category_value, CAST(orders AS BIGINT) AS orders,
+       (s1 - s0) * (g0 + g1 - m0 - m1) / 2 AS mix_effect, (g1 - g0) * (s0 + s1) / 2 AS pace_effect
+FROM sides
+"""
