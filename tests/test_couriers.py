@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from tripwise.operators.change_drivers import atd_change_drivers
+from tripwise.operators.change_drivers import atd_change_drivers, slow_segments
 from tripwise.operators.couriers import active_couriers, courier_days, store_courier_days
 from tripwise.plans import dashboard_jobs
 
@@ -59,3 +59,15 @@ def test_mix_and_pace_of_a_made_up_week(spark):
     found = {tuple(r)[:3]: tuple(r)[3:] for r in atd_change_drivers(table, ["flow"]).collect()}
     week = dt.date(2025, 3, 10)
     assert found == {(week, "flow", "fast"): (2, 2.5, 0.0), (week, "flow", None): (2, 7.5, 0.0)}
+
+
+def test_segments_of_made_up_deliveries(spark):
+    """A repeated delivery counts once, one without minutes not at all, and an unknown place only where places aren't chosen."""
+    rows = [("1", "A", "x", 10.0), ("1", "A", "x", 10.0), ("2", "A", "y", 20.0), ("3", None, "y", 20.0), ("4", "B", "x", 10.0), ("5", "B", "x", 0.0)]
+    table = spark.createDataFrame(rows, "id string, place string, flow string, ATD double")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in slow_segments(table, ["place", "flow"]).collect()}
+    assert found == {
+        ("A", None): (2, 15.0, 0.0), ("B", None): (1, 10.0, -5.0), (None, "x"): (2, 10.0, -10.0), (None, "y"): (2, 20.0, 10.0),
+        ("A", "x"): (1, 10.0, -5.0), ("A", "y"): (1, 20.0, 5.0), ("B", "x"): (1, 10.0, -5.0),
+    }
+    assert slow_segments(table.limit(0), ["place", "flow"]).count() == 0

@@ -1,4 +1,4 @@
-"""Why the mean delivery time changed from one week to the next.
+"""What drives the mean delivery time: changes from week to week, and slow segments.
 
 A week's mean can rise because slow categories took a larger share of the
 orders (mix), or because orders took longer within categories (pace).  Both
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.columns import monday_of
+from tripwise.operators.outliers import valid_atd_filter, winsorize
+from tripwise.session import stored
 
 
 def atd_change_drivers(df: DataFrame, categories: list[str]) -> DataFrame:
@@ -46,3 +48,25 @@ def atd_change_drivers(df: DataFrame, categories: list[str]) -> DataFrame:
         ((share1 - share0) * (mean0 + mean1 - overall) / 2).alias("mix_effect"),
         ((mean1 - mean0) * (share0 + share1) / 2).alias("pace_effect"),
     )
+
+
+def slow_segments(deliveries: DataFrame, categories: list[str]) -> DataFrame:
+    """Minutes that each combination of category values loses against the overall mean ATD.
+
+    All choices of one or more categories are searched; those not chosen are
+    null.  Deliveries with a null in a chosen category are left out of that
+    choice.  Only deliveries with an ATD above zero count, repeated rows once,
+    and ATD is clipped at its 1st and 99th percentile.  They are first
+    aggregated to one row per combination of all categories; the smaller
+    combinations are sums of those.
+    """
+    valid = stored(valid_atd_filter(deliveries).dropDuplicates().select(*categories, "ATD"), "valid-deliveries")
+    clipped = winsorize(valid, ["ATD"])
+    finest = stored(clipped.groupBy(*categories).agg(F.count("*").alias("n"), F.sum("ATD").alias("minutes")), "segments")
+    mean = finest.agg(F.try_divide(F.sum("minutes"), F.sum("n"))).first()[0]
+    unchosen = [F.grouping(c).cast("int").alias(f"without_{k}") for k, c in enumerate(categories)]
+    found = finest.cube(*categories).agg(F.sum("n").alias("orders"), F.sum("minutes").alias("minutes"), *unchosen)
+    for k, c in enumerate(categories):
+        found = found.filter((F.col(f"without_{k}") == 1) | F.col(c).isNotNull())
+    found = found.filter(" + ".join(f"without_{k}" for k in range(len(categories))) + f" < {len(categories)}")
+    return found.select(*categories, "orders", (F.col("minutes") / F.col("orders")).alias("mean_atd"), (F.col("minutes") - F.col("orders") * F.lit(mean)).alias("excess_minutes"))

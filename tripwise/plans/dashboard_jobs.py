@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tripwise.functions.columns import monday_of, year_month
 from tripwise.functions.quantiles import SKETCH_ACCURACY
 from tripwise.operators import reports
-from tripwise.operators.change_drivers import atd_change_drivers
+from tripwise.operators.change_drivers import atd_change_drivers, slow_segments
 from tripwise.operators.couriers import active_couriers, courier_days, store_courier_days
-from tripwise.plans.export_jobs import export_to_processed_job, measured_deliveries
+from tripwise.operators.features import time_of_day
+from tripwise.plans.export_jobs import export_to_processed_job, interim_deliveries, measured_deliveries
 from tripwise.session import work_dir
 from tripwise.sources.sinks import sink_parquet
 
@@ -264,3 +265,8 @@ def rolling_active_couriers_job(spark: SparkSession, source_dir: str, summaries:
 def atd_change_drivers_job(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
     """Which categories moved each week's mean delivery time, by their share or by their pace."""
     return atd_change_drivers(report_rows(spark, source_dir, **selection), CATEGORIES)
+
+
+def slow_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which combinations of place, courier, shop and time of day lose the most minutes."""
+    return slow_segments(time_of_day(interim_deliveries(spark, source_dir)), [*CATEGORIES, "order_time_of_day"])

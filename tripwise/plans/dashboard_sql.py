@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the dashboard and modelling-preparation jobs."""
 
-from tripwise.plans.export_sql import FEATURE_CTES
+from tripwise.plans.export_sql import CLEAN_CTES, FEATURE_CTES
 
 # Report rows: processed deliveries requested between midnight of the first and of the last request date.
 REPORT_CTES = FEATURE_CTES + """,
@@ -303,3 +303,28 @@ SELECT week, name AS category_name, val AS category_value, CAST(orders AS BIGINT
        (s1 - s0) * (g0 + g1 - m0 - m1) / 2 AS mix_effect, (g1 - g0) * (s0 + s1) / 2 AS pace_effect
 FROM sides
 """
+
+SLOW_SEGMENTS_SQL = f"""
+WITH {CLEAN_CTES},
+valid AS (SELECT DISTINCT * FROM interim WHERE "ATD" > 0),
+limits AS (SELECT quantile_cont("ATD", 0.01) AS lo, quantile_cont("ATD", 0.99) AS hi FROM valid),
+clipped AS (
+    SELECT territory, courier_flow, geo_archetype, merchant_surface, least(greatest("ATD", lo), hi) AS atd,
+           CASE WHEN hour(eater_request_timestamp_local) IN (22, 23, 0, 1, 2, 3, 4, 5) THEN 'night'
+                WHEN hour(eater_request_timestamp_local) <= 11 THEN 'morning'
+                WHEN hour(eater_request_timestamp_local) <= 17 THEN 'afternoon'
+                WHEN hour(eater_request_timestamp_local) <= 21 THEN 'evening' END AS order_time_of_day
+    FROM valid, limits
+),
+overall AS (SELECT avg(atd) AS mean FROM clipped)
+SELECT territory, courier_flow, geo_archetype, merchant_surface, order_time_of_day,
+       CAST(count(*) AS BIGINT) AS orders, avg(atd) AS mean_atd, sum(atd - mean) AS excess_minutes
+FROM clipped, overall
+GROUP BY CUBE (territory, courier_flow, geo_archetype, merchant_surface, order_time_of_day)
+HAVING GROUPING(territory, courier_flow, geo_archetype, merchant_surface, order_time_of_day) < 31
+   AND (GROUPING(territory) = 1 OR territory IS NOT NULL)
+   AND (GROUPING(courier_flow) = 1 OR courier_flow IS NOT NULL)
+   AND (GROUPING(geo_archetype) = 1 OR geo_archetype IS NOT NULL)
+   AND (GROUPING(merchant_surface) = 1 OR merchant_surface IS NOT NULL)
+   AND (GROUPING(order_time_of_day) = 1 OR order_time_of_day IS NOT NULL)
+"""
