@@ -33,6 +33,7 @@ CASES = [
     (dashboard_jobs.dashboard_selection_job, dashboard_sql.DASHBOARD_SELECTION_SQL),
     (dashboard_jobs.atd_change_drivers_job, dashboard_sql.ATD_CHANGE_DRIVERS_SQL),
     (dashboard_jobs.slow_segments_job, dashboard_sql.SLOW_SEGMENTS_SQL),
+    (model_jobs.feature_drift_job, dashboard_sql.FEATURE_DRIFT_SQL),
     (model_jobs.winsorize_bounds_job, dashboard_sql.WINSORIZE_BOUNDS_SQL),
     (model_jobs.prepare_training_rows_job, dashboard_sql.PREPARE_TRAINING_ROWS_SQL),
     (model_jobs.model_frame_job, dashboard_sql.MODEL_FRAME_SQL),

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the dashboard and modelling-preparation jobs."""
 
+from tripwise.config import FEATURES
 from tripwise.plans.export_sql import CLEAN_CTES, FEATURE_CTES
 
 # Report rows: processed deliveries requested between midnight of the first and of the last request date.
@@ -328,3 +329,26 @@ HAVING GROUPING(territory, courier_flow, geo_archetype, merchant_surface, order_
    AND (GROUPING(merchant_surface) = 1 OR merchant_surface IS NOT NULL)
    AND (GROUPING(order_time_of_day) = 1 OR order_time_of_day IS NOT NULL)
 """
+
+_FEATURE_CELLS = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, month(restaurant_offered_timestamp_local) AS m, CAST({f} AS DOUBLE) AS v FROM processed" for f in FEATURES
+)
+
+FEATURE_DRIFT_SQL = f"""
+WITH {FEATURE_CTES},
+cells AS ({_FEATURE_CELLS}),
+totals AS (
+    SELECT feature, count(*) FILTER (m = 3) AS rows3, count(*) FILTER (m = 4) AS rows4,
+           count(v) FILTER (m = 3) AS n3, count(v) FILTER (m = 4) AS n4
+    FROM cells GROUP BY feature
+),
+counted AS (SELECT feature, v, count(*) FILTER (m = 3) AS c3, count(*) FILTER (m = 4) AS c4 FROM cells WHERE v IS NOT NULL GROUP BY feature, v),
+steps AS (
+    SELECT feature, c3 / nullif(n3, 0) - c4 / nullif(n4, 0) AS step,
+           sum(c3) OVER w / nullif(n3, 0) - sum(c4) OVER w / nullif(n4, 0) AS gap
+    FROM counted JOIN totals USING (feature) WINDOW w AS (PARTITION BY feature ORDER BY v)
+),
+distances AS (SELECT feature, CASE WHEN feature LIKE '%\\_encoded' ESCAPE '\\' THEN sum(abs(step)) / 2 ELSE max(abs(gap)) END AS distance FROM steps GROUP BY feature)
+SELECT feature, (rows3 - n3) / nullif(rows3, 0) AS train_null_share, (rows4 - n4) / nullif(rows4, 0) AS test_null_share, distance
+FROM totals LEFT JOIN distances USING (feature)
+"""

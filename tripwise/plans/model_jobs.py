@@ -21,6 +21,7 @@ from tripwise import __version__
 from tripwise.config import DATE_COLUMN, FEATURES, ID_COLUMN, LEAK_FREE_FEATURES, TARGET, WINSORIZED_COLUMNS
 from tripwise.operators import explanations, modeling
 from tripwise.operators.cleaning import clean_deliveries
+from tripwise.operators.drift import feature_drift
 from tripwise.operators.features import delivery_features, fit_category_dictionary, materialize
 from tripwise.operators.outliers import (
     approx_winsorize_bounds,
@@ -345,3 +346,8 @@ def model_error_by_territory_job(spark: SparkSession, source_dir: str) -> DataFr
     model = modeling.load_model(spark, f"{store}/best")
     test = spark.read.parquet(f"{store}/split.parquet").filter(F.col("split") == "test")
     return model_error_by_territory(model.predict(test))
+
+
+def feature_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each model feature of the test month differs from the training month, to tell when to retrain."""
+    return feature_drift(processed_deliveries(spark, source_dir))
