@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from tests.oracle import assert_same_rows
-from tripwise.operators.weekly import WEEKLY_DDL
+from tripwise.operators.weekly import WEEKLY_DDL, completed_dispatches, dispatch_trip_join
 from tripwise.plans import warehouse_jobs, warehouse_sql
+from tripwise.sources.dispatch_store import STORE_DDL, create_dispatch_store, store_landed_days, stored_days
 from tripwise.sources.readers import scan_table
 
 
@@ -33,6 +34,7 @@ def test_runs_continue_from_the_files_of_a_lost_catalog(spark, sf0001, tmp_path)
 
     whole = run("2025-03-10", "2025-03-17", "2025-03-24")
     spark.sql("DROP TABLE replayed.weekly")  # the files stay
+    spark.sql("DROP TABLE replayed.weekly_dispatches")
     assert run("2025-03-17") == whole
     spark.sql("DROP DATABASE replayed CASCADE")
 
@@ -61,3 +63,24 @@ def test_only_changed_weeks_are_computed_again(spark, tmp_path):
 def test_landing_dates(spark):
     rows = spark.createDataFrame([("2025-03-09",), ("2025-03-10",), ("2025-3-1",), ("2025-02-30",), (None,), ("2025-03-09\n",)], "datestr string")
     assert [r[0] for r in rows.filter(warehouse_jobs.landed_before(dt.date(2025, 3, 10))).collect()] == ["2025-03-09"]
+
+
+def test_stored_dispatches_are_not_shuffled_again(spark, tmp_path):
+    """Made-up messages of three days; one is canceled, one repeated."""
+    def message(job, day, status="completed"):
+        return (job, 1, 1000.0, 2000.0, status, True, day)
+
+    plans = spark.createDataFrame([message("a", "2025-03-01"), message("b", "2025-03-02"), message("b", "2025-03-02"),
+                                   message("c", "2025-03-02", "canceled"), message("a", "2025-03-03")], STORE_DDL)
+    create_dispatch_store(spark, "dispatch_store_test", f"{tmp_path}/store")
+    for before in ("2025-03-02", "2025-03-03", "2025-03-03", "2025-03-04"):
+        store_landed_days(spark, plans, "dispatch_store_test", plans["datestr"] < before)
+    store = scan_table(spark, "dispatch_store_test")
+    assert stored_days(spark, "dispatch_store_test") == ["2025-03-01", "2025-03-02", "2025-03-03"]
+    assert sorted((r.jobuuid, r.datestr[-1]) for r in store.collect()) == [("a", "1"), ("a", "3"), ("b", "2"), ("b", "2")]
+    trips = spark.createDataFrame([("a",), ("b",), ("z",)], "delivery_trip_uuid string")
+    joined = dispatch_trip_join(completed_dispatches(store), trips.hint("merge"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(delivery_trip_uuid" in plan
+    assert joined.count() == 4
+    spark.sql("DROP TABLE dispatch_store_test")

@@ -19,6 +19,7 @@ from tripwise.operators.features import PROCESSED_FEATURES, delivery_features, f
 from tripwise.operators.weekly import WEEKLY_COLUMNS, weekly_delivery_metrics
 from tripwise.plans.weekly_jobs import SCHEDULE_FIRST, SCHEDULE_LAST, load_weeks
 from tripwise.session import stored, work_dir
+from tripwise.sources.dispatch_store import create_dispatch_store, store_landed_days
 from tripwise.sources.readers import path_exists, scan_table
 from tripwise.sources.sinks import create_weekly_table, overwrite_week
 from tripwise.sources.tables import read_table
@@ -52,13 +53,19 @@ def scheduled_weekly_load(spark: SparkSession, run_date, database: str, target:
                           country: str = DEFAULT_COUNTRY) -> None:
     """One scheduled run: load the week before the run date from the messages that had landed by then.
 
-    The target is created if absent, or found again by its location; the
-    week's rows are replaced, so a run can be repeated.
+    Messages landed since the last run first join the store of completed
+    dispatches, whose files lie beside the target's.  The week's trips then
+    move to the store's buckets, and the history stays where it is.  The
+    target is created if absent, or found again by its location; the week's
+    rows are replaced, so a run can be repeated.
     """
     run_date = as_date(run_date)
     plans, trips, cities, strategy = (scan_table(spark, f"{database}.{name}") for name in WAREHOUSE_SOURCES)
+    store = f"{target}_dispatches"
+    create_dispatch_store(spark, store, f"{location.rstrip('/')}_dispatches")
+    store_landed_days(spark, plans, store, landed_before(run_date))
     create_weekly_table(spark, target, location)
-    rows = weekly_delivery_metrics(plans.filter(landed_before(run_date)), trips, cities, strategy, run_date, country)
+    rows = weekly_delivery_metrics(scan_table(spark, store).filter(landed_before(run_date)), trips, cities, strategy, run_date, country)
     overwrite_week(spark, rows, target, run_date - dt.timedelta(days=7))
 
 
