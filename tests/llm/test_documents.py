@@ -222,6 +222,20 @@ def test_toxicity_held_out(spark, nothing):
     assert toxicity.score_documents(nothing, labelled).count() == 0
 
 
+def test_toxic_share_of_unlabelled_texts(spark):
+    """Made-up texts, 30 % of them with an invented insult; only every third of those is confirmed, none as clean."""
+    draw = random.Random(8)
+    rows = [(i, " ".join([f"w{draw.randrange(300)}" for _ in range(30)] + (["grumblesnout"] if i % 10 < 3 else []))) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 if i % 10 == 0 else None) for i in range(0, 3000, 5)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity.toxicity_score(docs["text"], model)).collect()}
+    assert all((score >= toxicity.TOXIC_FROM) == (i % 10 < 3) for i, score in scores.items())
+    noise = np.random.default_rng(1)
+    toxic, clean = noise.normal(4, 1, 4000), noise.normal(0, 1, 4000)
+    assert abs(toxicity.toxic_share(toxic[:2000], np.append(toxic[2000:2600], clean[:1400])) - 0.3) < 0.05
+
+
 def test_rows_repeated_many_times(spark):
     """One made-up row 3,000 times beside near copies of it and an unrelated text."""
     base = ["w%d" % k for k in range(40)]
