@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.oracle import assert_same_rows
+from tripwise.operators.audits import weekly_restatement
 from tripwise.operators.weekly import WEEKLY_COLUMNS, weekly_delivery_metrics
 from tripwise.plans import weekly_jobs, weekly_sql
 from tripwise.sources.tables import warehouse_tables
@@ -23,6 +24,7 @@ from tripwise.streaming import jobs as streaming_jobs
         (weekly_jobs.weekly_territory_kpis_job, weekly_sql.WEEKLY_TERRITORY_KPIS_SQL),
         (weekly_jobs.export_weekly_reconciliation_job, weekly_sql.EXPORT_WEEKLY_RECONCILIATION_SQL),
         (weekly_jobs.trip_record_conflicts_job, weekly_sql.TRIP_RECORD_CONFLICTS_SQL),
+        (weekly_jobs.weekly_restatement_job, weekly_sql.WEEKLY_RESTATEMENT_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
@@ -113,3 +115,17 @@ def test_append_mode_duplicates_a_rerun(spark, sf001, tmp_path):
     assert twice == 2 * once
     with pytest.raises(ValueError):
         weekly_jobs.weekly_incremental_load(spark, sf001, table, location, ["2025-03-17"], mode="merge")
+
+
+def test_restated_figures(spark):
+    """Made-up rows of one week: a trip reported twice, one landed late, one recorded again with a later end."""
+    week, end = dt.date(2025, 3, 3), lambda minute: dt.datetime(2025, 3, 4, 12, minute)
+    rows = [
+        (week, "T", "a", end(20), 20.0, "2025-03-04"), (week, "T", "a", end(20), 20.0, "2025-03-09"),
+        (week, "T", "b", end(50), 50.0, "2025-03-10"),
+        (week, "T", "c", end(30), 30.0, "2025-03-05"), (week, "T", "c", end(40), 40.0, "bad"),
+        (week, None, "d", None, None, "2025-03-12"),
+    ]
+    ddl = "week_start_date date, territory string, delivery_trip_uuid string, order_final_state_timestamp_local timestamp_ntz, atd double, datestr string"
+    found = {r.territory: tuple(r)[2:] for r in weekly_restatement(spark.createDataFrame(rows, ddl)).collect()}
+    assert found == {"T": (3, 3, 1, 1, 70 / 3, 110 / 3), None: (0, 1, 1, 0, None, None)}

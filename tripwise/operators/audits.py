@@ -174,3 +174,32 @@ def mondays(first, last) -> list[dt.date]:
         out.append(d)
         d += dt.timedelta(days=7)
     return out
+
+
+def weekly_restatement(weekly: DataFrame) -> DataFrame:
+    """Figures of each week and territory as first reported beside their settled values.
+
+    Takes weekly rows with the landing date of their message.  A row was
+    reported if it had landed by the end of its week; an invalid landing date
+    counts as later.  Settled figures count each trip once, with the delivery
+    time of its latest final state.  Rows are reduced to one per trip first,
+    so that a busy territory is spread over many tasks.
+    """
+    group = ["week_start_date", "territory"]
+    landed = F.when(F.col("datestr").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.col("datestr").try_cast("date"))
+    reported = F.coalesce(landed < F.date_add("week_start_date", 7), F.lit(False))
+    last = F.when(F.col("atd").isNotNull(), F.struct("order_final_state_timestamp_local", "atd"))
+    trips = weekly.withColumn("reported", reported).groupBy(*group, "delivery_trip_uuid").agg(
+        F.count_if("reported").alias("reported_rows"),
+        F.sum(F.when(F.col("reported"), F.col("atd"))).alias("reported_minutes"),
+        F.count(F.when(F.col("reported"), F.col("atd"))).alias("reported_times"),
+        F.max(last)["atd"].alias("settled"),
+    )
+    return trips.groupBy(*group).agg(
+        F.sum("reported_rows").alias("reported_orders"),
+        F.count("*").alias("settled_orders"),
+        F.count_if(F.col("reported_rows") == 0).alias("late_orders"),
+        F.sum(F.greatest(F.col("reported_rows") - 1, F.lit(0))).alias("repeated_rows"),
+        F.try_divide(F.sum("reported_minutes"), F.sum("reported_times")).alias("reported_atd"),
+        F.avg("settled").alias("settled_atd"),
+    )

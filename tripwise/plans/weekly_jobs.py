@@ -203,3 +203,11 @@ def weekly_reload_late_weeks_job(spark: SparkSession, source_dir: str) -> DataFr
     weekly_incremental_load(spark, source_dir, table, f"{root}/table", dates)
     reload_late_weeks(spark, source_dir, table, f"{root}/table", dates)
     return spark.table(table).select(*WEEKLY_COLUMNS)
+
+
+def weekly_restatement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far late messages and repeated records moved each week's first report.
+
+    Both the reported and the settled rows come from one pass over the schedule's weeks.
+    """
+    return audits.weekly_restatement(schedule_rows(spark, source_dir, keep_datestr=True))

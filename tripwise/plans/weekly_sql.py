@@ -184,3 +184,29 @@ SELECT p.delivery_trip_uuid, CAST(p.record_rows AS BIGINT) AS record_rows, CAST(
        CAST(p.conflicting_columns AS BIGINT) AS conflicting_columns
 FROM per_column p JOIN versions v USING (delivery_trip_uuid)
 """
+
+WEEKLY_RESTATEMENT_SQL = rf"""
+WITH settled AS ({WEEKLY_SCHEDULE_SQL.replace("SELECT week_start_date, strftime", "SELECT datestr, week_start_date, strftime")}),
+reported AS (
+    SELECT * FROM settled
+    WHERE regexp_full_match(datestr, '\d{{4}}-\d{{2}}-\d{{2}}') AND CAST(try_strptime(datestr, '%Y-%m-%d') AS DATE) < week_start_date + 7
+),
+trip_times AS (
+    SELECT DISTINCT ON (week_start_date, territory, delivery_trip_uuid) week_start_date, territory, atd
+    FROM settled WHERE atd IS NOT NULL
+    ORDER BY week_start_date, territory, delivery_trip_uuid, order_final_state_timestamp_local DESC, atd DESC
+),
+first AS (
+    SELECT week_start_date, territory, count(*) AS n, count(DISTINCT delivery_trip_uuid) AS trips, avg(atd) AS atd
+    FROM reported GROUP BY ALL
+),
+final AS (SELECT week_start_date, territory, count(DISTINCT delivery_trip_uuid) AS trips FROM settled GROUP BY ALL),
+final_times AS (SELECT week_start_date, territory, avg(atd) AS atd FROM trip_times GROUP BY ALL)
+SELECT s.week_start_date, s.territory,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS reported_orders, CAST(s.trips AS BIGINT) AS settled_orders,
+       CAST(s.trips - coalesce(r.trips, 0) AS BIGINT) AS late_orders,
+       CAST(coalesce(r.n - r.trips, 0) AS BIGINT) AS repeated_rows, r.atd AS reported_atd, t.atd AS settled_atd
+FROM final s
+LEFT JOIN first r ON r.week_start_date = s.week_start_date AND r.territory IS NOT DISTINCT FROM s.territory
+LEFT JOIN final_times t ON t.week_start_date = s.week_start_date AND t.territory IS NOT DISTINCT FROM s.territory
+"""
