@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.operators.demand import demand_pressure
+from tripwise.operators.demand import demand_forecast, demand_pressure
 from tripwise.plans.export_jobs import interim_deliveries
 from tripwise.plans.export_sql import CLEAN_CTES
 
@@ -25,3 +27,8 @@ FROM interim i LEFT JOIN pressure p ON p.territory = i.territory AND p.t = i.eat
 def demand_pressure_job(spark: SparkSession, source_dir: str, minutes: int = 60) -> DataFrame:
     """Orders and couriers of the territory in the hour before each cleaned delivery."""
     return demand_pressure(interim_deliveries(spark, source_dir), minutes)
+
+
+def demand_forecast_job(spark: SparkSession, source_dir: str, week: dt.date = dt.date(2025, 4, 21)) -> DataFrame:
+    """Orders to expect per territory and hour in the week that begins on the given Monday."""
+    return demand_forecast(interim_deliveries(spark, source_dir), week)
