@@ -231,6 +231,8 @@ def test_toxic_share_of_unlabelled_texts(spark):
     model = toxicity.fit_toxicity(docs, labels)
     scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity.toxicity_score(docs["text"], model)).collect()}
     assert all((score >= toxicity.TOXIC_FROM) == (i % 10 < 3) for i, score in scores.items())
+    few = toxicity.fit_toxicity(docs.filter("doc_id < 150"), labels.filter("doc_id < 60"))
+    assert docs.filter("doc_id % 10 > 2").filter(toxicity.toxicity_score(docs["text"], few) >= toxicity.TOXIC_FROM).count() == 0
     noise = np.random.default_rng(1)
     toxic, clean = noise.normal(4, 1, 4000), noise.normal(0, 1, 4000)
     assert abs(toxicity.toxic_share(toxic[:2000], np.append(toxic[2000:2600], clean[:1400])) - 0.3) < 0.05

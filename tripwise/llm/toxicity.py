@@ -34,7 +34,7 @@ FEATURE_BITS = 22
 #: Features kept, at most, and how clearly (in standard errors) they must favour toxic documents.
 MOST_FEATURES, LEAST_EVIDENCE = 4000, 4.0
 _STEPS, _RATE, _DECAY = 400, 0.1, 1e-4
-#: Share of toxic documents assumed while the real one is being estimated.
+#: Share of toxic documents assumed while the real one is being estimated, and where too few examples tell it.
 _FIRST_PRIOR = 0.05
 
 
@@ -103,13 +103,16 @@ def toxic_share(toxic: np.ndarray, unlabelled: np.ndarray) -> float:
     Above any score, the unlabelled texts' share divided by the toxic examples'
     share is at least the share sought, and equals it where no clean text
     scores as high.  The score is taken at which this ratio, widened by its
-    sampling error, is smallest.
+    sampling error, is smallest.  Where even that exceeds a half, the texts are
+    too few or too alike to tell, and a small share is assumed.
     """
     bars = np.unique(toxic)
     found = 1 - np.searchsorted(np.sort(toxic), bars) / len(toxic)
     passing = 1 - np.searchsorted(np.sort(unlabelled), bars) / len(unlabelled)
     error = np.sqrt(np.log(40) / 2) * (len(toxic) ** -0.5 + len(unlabelled) ** -0.5)
     best = np.argmin((passing + error) / found)
+    if (passing[best] + error) / found[best] > 0.5:
+        return _FIRST_PRIOR
     return float(np.clip(passing[best] / found[best], 1 / (len(unlabelled) + 1), 0.9))
 
 
