@@ -51,3 +51,12 @@ def test_histograms_count_rows_and_targets_at_once():
     rows, sums = boosting.histograms(codes, slot, 2, target)[:, :, 0]
     assert [rows[0, 0], rows[0, 5], rows[1, 1], rows.sum()] == [1, 1, 2, 4]
     assert [sums[0, 0], sums[0, 5], sums[1, 1], np.abs(sums).sum()] == [-2.5, 0.25, 2.5, 5.25]
+
+
+def test_short_jobs_of_a_small_table_take_one_task(spark, monkeypatch):
+    """Boosting runs hundreds of them, and starting tasks would cost more than their rows."""
+    seen, grow = [], boosting.grow_tree
+    monkeypatch.setattr(boosting, "grow_tree", lambda blocks, *args: seen.append(blocks.getNumPartitions()) or grow(blocks, *args))
+    table = spark.range(0, 60_000, 1, 4).selectExpr("double(id % 50) AS a", "double(id % 7) AS b", "double(id % 50 + id % 7) AS ATD")
+    modeling.fit_boosted_shallow(table, ["a", "b"], rounds=1)
+    assert seen == [1]
